@@ -148,3 +148,91 @@ def weekly_max_temp_export_cyclic(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_max_all_months(spark: SparkSession, root: str) -> DataFrame:
     return heat.weekly_max_all_months(_obs(spark, root))
+
+
+# Current readings (latest delivery per station-day) and jobs over them.
+
+
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans.current import merge_observations_latest as merge
+
+    return merge(tables.weather_raw(spark, root), tables.locations(spark, root))
+
+
+def merge_observations_latest(spark: SparkSession, root: str) -> DataFrame:
+    return _current(spark, root)
+
+
+def daily_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.daily_coverage_gaps(_current(spark, root))
+
+
+def dry_spells(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.dry_spells(_current(spark, root))
+
+
+def heat_spells(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.heat_spells(_current(spark, root))
+
+
+def rolling_7day_max_temperature(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.rolling_7day_max_temperature(_current(spark, root))
+
+
+def top_hottest_days(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.top_hottest_days(_current(spark, root))
+
+
+def station_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.station_monthly_stats(_current(spark, root))
+
+
+def sample_readings(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.sample_readings(_current(spark, root))
+
+
+def duplicate_reading_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.duplicate_reading_conflicts(tables.weather_raw(spark, root), tables.locations(spark, root))
+
+
+# Data quality.
+
+
+def validate_raw_weather(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import quality
+
+    return quality.validate_raw_weather(tables.weather_raw(spark, root), tables.locations(spark, root))
+
+
+def raw_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import quality
+
+    return quality.raw_field_profile(tables.weather_raw(spark, root))
+
+
+def station_renames(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import quality
+
+    return quality.station_renames(tables.locations(spark, root))
+
+
+def late_arrival_summary(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import quality
+
+    return quality.late_arrival_summary(tables.weather_raw(spark, root))
