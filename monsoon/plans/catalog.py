@@ -236,3 +236,50 @@ def late_arrival_summary(spark: SparkSession, root: str) -> DataFrame:
     from monsoon.plans import quality
 
     return quality.late_arrival_summary(tables.weather_raw(spark, root))
+
+
+# Climate summaries.
+
+
+def _climate(fn_name: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        from monsoon.plans import climate
+
+        return getattr(climate, fn_name)(_obs(spark, root))
+
+    run.__name__ = fn_name
+    run.__doc__ = f"Run ``climate.{fn_name}`` over the observations flattened from ``root``."
+    return run
+
+
+def _climate_raw(fn_name: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        from monsoon.plans import climate
+
+        return getattr(climate, fn_name)(tables.weather_raw(spark, root), tables.locations(spark, root))
+
+    run.__name__ = fn_name
+    run.__doc__ = f"Run ``climate.{fn_name}`` over the raw feed and register under ``root``."
+    return run
+
+
+district_yearly_precipitation = _climate("district_yearly_precipitation")
+district_precip_rank_per_year = _climate("district_precip_rank_per_year")
+year_over_year_precipitation = _climate("year_over_year_precipitation")
+precipitation_pivot_by_month = _climate("precipitation_pivot_by_month")
+precipitation_rollup = _climate("precipitation_rollup")
+district_wettest_month = _climate("district_wettest_month")
+wettest_month_per_year = _climate("wettest_month_per_year")
+monthly_climatology = _climate("monthly_climatology")
+temperature_anomalies = _climate("temperature_anomalies")
+monthly_temperature_percentiles = _climate("monthly_temperature_percentiles")
+approx_temperature_quantiles = _climate("approx_temperature_quantiles")
+radiation_percentage_district_month = _climate("radiation_percentage_district_month")
+radiation_threshold_curve = _climate("radiation_threshold_curve")
+sunshine_radiation_correlation = _climate("sunshine_radiation_correlation")
+windiest_day_per_district_year = _climate("windiest_day_per_district_year")
+diurnal_temperature_range = _climate_raw("diurnal_temperature_range")
+water_balance_monthly = _climate_raw("water_balance_monthly")
+wind_direction_rose = _climate_raw("wind_direction_rose")
+weather_code_frequency = _climate_raw("weather_code_frequency")
+approx_reporting_stations = _climate_raw("approx_reporting_stations")
