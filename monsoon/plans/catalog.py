@@ -283,3 +283,25 @@ water_balance_monthly = _climate_raw("water_balance_monthly")
 wind_direction_rose = _climate_raw("wind_direction_rose")
 weather_code_frequency = _climate_raw("weather_code_frequency")
 approx_reporting_stations = _climate_raw("approx_reporting_stations")
+
+
+# Files.
+
+
+def _scratch(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared checkpoint folder for a job's intermediate files."""
+    import uuid
+
+    from monsoon.session import checkpoint_root
+
+    return f"{checkpoint_root(spark)}/monsoon-{purpose}-{uuid.uuid4().hex}"
+
+
+def read_observations_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the flattened observations as headed CSV part files and read the folder back."""
+    from monsoon.sources.observations import read_observations_csv
+    from monsoon.sources.sinks import write_observations
+
+    folder = _scratch(spark, "observations-csv")
+    write_observations(_obs(spark, root), folder)
+    return read_observations_csv(spark, folder)

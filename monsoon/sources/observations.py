@@ -60,3 +60,14 @@ def read_observations_inferred(spark: SparkSession, path: str) -> DataFrame:
     typed reader avoids both.
     """
     return spark.read.options(**{**CSV_READ, "inferSchema": "true"}).csv(path)
+
+
+def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of headed observation CSV written by ``sinks.write_observations``.
+
+    Names are taken from each file's header and checked against the declared ten-column
+    schema (``enforceSchema=false``), and values are typed by that schema.
+    """
+    from monsoon.schemas import OBSERVATIONS
+
+    return spark.read.options(**{**CSV_READ, "enforceSchema": "false"}).schema(OBSERVATIONS).csv(path)
