@@ -305,3 +305,9 @@ def read_observations_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame
     folder = _scratch(spark, "observations-csv")
     write_observations(_obs(spark, root), folder)
     return read_observations_csv(spark, folder)
+
+
+def station_nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import quality
+
+    return quality.station_nearest_neighbours(tables.locations(spark, root))

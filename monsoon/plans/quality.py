@@ -201,3 +201,28 @@ SELECT batch_id, min(source_file) AS source_file, min(arrived_at) AS arrived_at,
        count(*) FILTER (WHERE lag > 7) AS late, CAST(max(lag) AS INTEGER) AS max_lag_days
 FROM l GROUP BY batch_id
 """
+
+
+def station_positions(locations: DataFrame) -> DataFrame:
+    """Each station id at the latitude and longitude of its highest ``line_no`` line."""
+    pos = F.max_by(F.struct("latitude", "longitude"), "line_no").alias("_p")
+    return locations.groupBy("location_id").agg(pos).select("location_id", "_p.latitude", "_p.longitude")
+
+
+def station_nearest_neighbours(locations: DataFrame) -> DataFrame:
+    """For each station, the nearest other station by great-circle distance (radius 6371 km)."""
+    from monsoon.operators.geo import nearest_neighbours
+
+    return nearest_neighbours(station_positions(locations))
+
+
+STATION_NEAREST_NEIGHBOURS_SQL = """
+WITH s AS (SELECT location_id, arg_max(latitude, line_no) AS lat, arg_max(longitude, line_no) AS lon
+           FROM locations GROUP BY location_id),
+d AS (SELECT a.location_id, b.location_id AS neighbour_id,
+             2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km
+      FROM s a JOIN s b ON a.location_id <> b.location_id)
+SELECT location_id, neighbour_id, distance_km FROM d
+QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY distance_km, neighbour_id) = 1
+"""

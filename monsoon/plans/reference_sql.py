@@ -84,3 +84,26 @@ EXPORT_CTES = (
     + ", ".join(f"{sql_num(name)} AS {name}" for name in MEASURE_SQL)
     + " FROM obs_export WHERE district IS DISTINCT FROM 'district')"
 )
+
+_MEASURE_LIST = ", ".join(MEASURE_SQL)
+
+PREPROCESS_WEATHER_SQL = f"WITH {OBSERVATIONS_CTES} SELECT district, year, month, day, {_MEASURE_LIST} FROM obs"
+
+PREPROCESS_RECENT_SQL = (
+    f"WITH {OBSERVATIONS_CTES} SELECT district, year, month, precipitation_hours, "
+    "temperature_2m_mean AS temperature_mean FROM obs WHERE year >= 2015"
+)
+
+OBSERVATIONS_EXPORT_COLUMNS_SQL = f"WITH {OBSERVATIONS_CTES} SELECT district, year, month, {_MEASURE_LIST} FROM obs"
+
+INGEST_WEATHER_STREAM_SQL = (
+    f"WITH {OBSERVATIONS_CTES} SELECT district, year, month, day, {_MEASURE_LIST}, source_file, line_no, batch_id FROM obs"
+)
+
+READ_OBSERVATIONS_SQL = f"WITH {EXPORT_CTES} SELECT district, year, month, {_MEASURE_LIST} FROM obs"
+
+DROP_HEADER_ROWS_SQL = "SELECT * FROM obs_export WHERE district IS DISTINCT FROM 'district'"
+
+READ_LOCATIONS_SQL = "SELECT * FROM locations"
+
+READ_RAW_WEATHER_SQL = "SELECT * FROM weather_raw"

@@ -209,3 +209,13 @@ FROM obs WHERE month IS NOT NULL GROUP BY month
 """
 RADIATION_PERCENTAGE_MONTHLY_SQL = f"WITH {OBSERVATIONS_CTES} {_RADIATION_BODY}"
 RADIATION_PERCENTAGE_EXPORT_SQL = f"WITH {EXPORT_CTES} {_RADIATION_BODY}"
+
+DISTRICT_MONTHLY_SENTENCES_SQL = f"""
+WITH {OBSERVATIONS_CTES}, stats AS ({_STATS_BODY})
+SELECT district, year, month,
+       district || ' had a total precipitation of ' || printf('%.2f', total_precipitation)
+       || ' hours with a mean temperature of ' || printf('%.2f', mean_temperature) || ' for the '
+       || month || CASE month WHEN 1 THEN 'st' WHEN 2 THEN 'nd' WHEN 3 THEN 'rd' ELSE 'th' END
+       || ' month in ' || year AS sentence
+FROM stats WHERE total_precipitation IS NOT NULL AND mean_temperature IS NOT NULL
+"""
