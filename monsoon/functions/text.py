@@ -14,9 +14,11 @@ def format_2dp(c: Column | str) -> Column:
     """Exactly two decimals, no digit grouping, ``-`` for negatives.
 
     Callers round half away from zero first (``functions.rounding``), so the printf-style
-    formatting never has to break a tie.
+    formatting never has to break a tie. NULL stays NULL (the JVM formatter would print
+    ``null`` cut to two characters).
     """
-    return F.format_string("%.2f", _col(c))
+    c = _col(c)
+    return F.when(c.isNotNull(), F.format_string("%.2f", c))
 
 
 def ordinal_month(month: Column | str) -> Column:
