@@ -44,7 +44,9 @@ def cyclic_weekly_max(
     whose combination is a unit of the output (it contains ``year`` and ``month``).
     """
     keys = group + within
-    distinct = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    # The distinct keys feed both the group sizes and the final join; a checkpoint in the
+    # shared folder computes them once and cuts the lineage.
+    distinct = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
     order = [F.col(c).asc_nulls_first() for c in within]
     in_group = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     distinct = distinct.withColumn("_local", F.coalesce(F.sum("_rows").over(in_group), F.lit(0)))

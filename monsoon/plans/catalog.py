@@ -154,13 +154,15 @@ def weekly_max_all_months(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
-    from monsoon.plans.current import merge_observations_latest as merge
+    from monsoon.plans.current import current_readings
 
-    return merge(tables.weather_raw(spark, root), tables.locations(spark, root))
+    return current_readings(tables.weather_raw(spark, root), tables.locations(spark, root))
 
 
 def merge_observations_latest(spark: SparkSession, root: str) -> DataFrame:
-    return _current(spark, root)
+    from monsoon.plans.current import CURRENT_COLUMNS
+
+    return _current(spark, root).select(*CURRENT_COLUMNS)
 
 
 def daily_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +204,7 @@ def station_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
 def sample_readings(spark: SparkSession, root: str) -> DataFrame:
     from monsoon.plans import current
 
-    return current.sample_readings(_current(spark, root))
+    return current.sample_readings(merge_observations_latest(spark, root))
 
 
 def duplicate_reading_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -311,3 +313,30 @@ def station_nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
     from monsoon.plans import quality
 
     return quality.station_nearest_neighbours(tables.locations(spark, root))
+
+
+# Models.
+
+
+def rain_day_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import models
+
+    return models.rain_day_classifier(_current(spark, root), model_path=_scratch(spark, "rain-model"))
+
+
+def monthly_precip_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import models
+
+    return models.monthly_precip_forecast(_obs(spark, root))
+
+
+def station_climate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import models
+
+    return models.station_climate_clusters(_current(spark, root))
+
+
+def temperature_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import models
+
+    return models.temperature_gap_fill(_current(spark, root), tables.locations(spark, root))

@@ -28,18 +28,27 @@ ARRIVAL_ORDER = ["arrived_at", "batch_id", "line_no", "source_file"]
 CURRENT_COLUMNS = [*STATION_DAY, "district", *MEASURES, "arrived_at"]
 
 
-def merge_candidates(raw: DataFrame, locations: DataFrame) -> DataFrame:
+def merge_candidates(raw: DataFrame, locations: DataFrame, with_reading_date: bool = False) -> DataFrame:
     """Matched, flattened raw lines with a full parsed date and their arrival columns."""
-    obs = flatten(raw, locations, keep=["location_id", *ARRIVAL_ORDER])
+    obs = flatten(raw, locations, keep=["location_id", *ARRIVAL_ORDER], with_reading_date=with_reading_date)
     return obs.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
 
 
+def current_readings(raw: DataFrame, locations: DataFrame) -> DataFrame:
+    """Current readings with ``reading_date`` (NULL when the day is not a calendar date).
+
+    The date is computed once per raw row and carried through the aggregate, so filters on
+    it run on the merged rows instead of re-parsing raw text.
+    """
+    candidates = merge_candidates(raw, locations, with_reading_date=True)
+    payload = ["district", *MEASURES, *ARRIVAL_ORDER, "reading_date"]
+    latest = latest_per_key(candidates, STATION_DAY, ARRIVAL_ORDER, payload)
+    return latest.select(*CURRENT_COLUMNS, "reading_date")
+
+
 def merge_observations_latest(raw: DataFrame, locations: DataFrame) -> DataFrame:
     """One current reading per (location_id, year, month, day)."""
-    candidates = merge_candidates(raw, locations)
-    payload = ["district", *MEASURES, *ARRIVAL_ORDER]
-    latest = latest_per_key(candidates, STATION_DAY, ARRIVAL_ORDER, payload)
-    return latest.select(*CURRENT_COLUMNS)
+    return current_readings(raw, locations).select(*CURRENT_COLUMNS)
 
 
 _CURRENT_CTE = f"""
@@ -60,9 +69,9 @@ SELECT location_id, year, month, day, district, {", ".join(MEASURES)}, arrived_a
 
 def dated(current: DataFrame) -> DataFrame:
     """Current readings that fall on a real calendar date, with ``reading_date``."""
-    return current.withColumn("reading_date", calendar_date("year", "month", "day")).where(
-        F.col("reading_date").isNotNull()
-    )
+    if "reading_date" not in current.columns:
+        current = current.withColumn("reading_date", calendar_date("year", "month", "day"))
+    return current.where(F.col("reading_date").isNotNull())
 
 
 def daily_coverage_gaps(current: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monsoon.functions.parsing import date_fields, number_text
+from monsoon.functions.parsing import calendar_date, date_fields, number_text
 from monsoon.operators.lookup import attach_district
 from monsoon.schemas import MEASURE_POSITIONS, MEASURES, OBSERVATION_COLUMNS, RAW_FIELDS
 
@@ -36,12 +36,18 @@ def date_parts(raw: DataFrame) -> DataFrame:
     )
 
 
-def flatten(raw: DataFrame, locations: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Observations with day, plus the raw columns named in ``keep`` (provenance, station id)."""
+def flatten(raw: DataFrame, locations: DataFrame, keep: list[str] | None = None, with_reading_date: bool = False) -> DataFrame:
+    """Observations with day, plus the raw columns named in ``keep`` (provenance, station id).
+
+    ``with_reading_date`` adds ``reading_date``, the real calendar date or NULL. It is derived
+    in a second projection from the parsed year, month and day columns; Spark does not fold
+    a projection into one that would repeat its expensive expressions, so the date text is
+    parsed once per row.
+    """
     matched = attach_district(raw, locations)
     year, month, day = date_fields("date")
     extra = [F.col(c) for c in (keep or [])]
-    return matched.select(
+    obs = matched.select(
         "district",
         year.alias("year"),
         month.alias("month"),
@@ -49,6 +55,9 @@ def flatten(raw: DataFrame, locations: DataFrame, keep: list[str] | None = None)
         *select_measures(matched),
         *extra,
     )
+    if with_reading_date:
+        obs = obs.withColumn("reading_date", calendar_date("year", "month", "day"))
+    return obs
 
 
 def preprocess_weather(raw: DataFrame, locations: DataFrame) -> DataFrame:

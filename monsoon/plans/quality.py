@@ -40,16 +40,14 @@ def line_problems(matched: DataFrame) -> DataFrame:
     short = F.lit(False)
     for name in RAW_FIELDS[:MIN_RAW_POSITIONS]:
         short = short | F.col(name).isNull()
-    reasons = F.filter(
-        F.array(
-            F.when(bad_date, F.lit(BAD_DATE)), F.when(bad_measure, F.lit(BAD_MEASURE)), F.when(short, F.lit(SHORT_LINE))
-        ),
-        lambda r: r.isNotNull(),
+    reasons = F.array(
+        F.when(bad_date, F.lit(BAD_DATE)), F.when(bad_measure, F.lit(BAD_MEASURE)), F.when(short, F.lit(SHORT_LINE))
     )
     return (
         matched.select("source_file", "line_no", "location_id", F.explode(reasons).alias("reason"))
-        .select("source_file", "line_no", "reason", "location_id")
-        .dropDuplicates(["source_file", "line_no", "reason"])
+        .where(F.col("reason").isNotNull())
+        .groupBy("source_file", "line_no", "reason")
+        .agg(F.min("location_id").alias("location_id"))
     )
 
 
