@@ -219,3 +219,13 @@ SELECT district, year, month,
        || ' month in ' || year AS sentence
 FROM stats WHERE total_precipitation IS NOT NULL AND mean_temperature IS NOT NULL
 """
+
+
+def order_by_text_key(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Sort by the UTF-8 bytes of the unpadded text key of ``cols`` (``Alpha,2015,10`` before ``Alpha,2015,2``)."""
+    return df.orderBy(text_key(*cols))
+
+
+def order_by_period(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Ascending numeric sort by period columns, such as month or year, month, week."""
+    return df.orderBy(*cols)

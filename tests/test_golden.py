@@ -185,3 +185,25 @@ def test_header_lines_are_dropped_and_real_districts_kept(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in header))
     typed = type_observations(drop_header_rows(df)).collect()
     assert [(r.district, r.month, r.precipitation_hours) for r in typed] == [("district 9", 7, 1.0), ("District", None, None)]
+
+
+def test_row_level_weeks_match_bucket_maxima(spark):
+    from monsoon.operators.weeks import assign_week
+
+    rows = [("A", 2020, 5, d, float(d % 5)) for d in range(1, 30)] + [("B", 2020, 5, 1, 1.0)] * 30
+    df = spark.createDataFrame(rows, "district string, year int, month int, day int, temperature_2m_max double")
+    weeks = assign_week(df, "cyclic")
+    assert weeks.count() == len(rows)
+    by_row = {r.week: r.m for r in weeks.groupBy("week").agg(F.max("temperature_2m_max").alias("m")).collect()}
+    direct = {r.week: r.weekly_max_temperature for r in cyclic_weekly_max(df, ["district", "year", "month"], ["day", "temperature_2m_max"], "temperature_2m_max").collect()}
+    assert by_row == direct
+    sizes = sorted(r["count"] for r in weeks.groupBy("week").count().collect())
+    assert sum(sizes) == 59
+    calendar = assign_week(df, "calendar").where(F.col("day") == 29).first()
+    assert calendar.week == 5
+
+
+def test_text_key_order(spark):
+    df = spark.createDataFrame([("A", 2015, 2), ("A", 2015, 10), ("A+", 2015, 1)], "district string, year int, month int")
+    got = [(r.district, r.month) for r in reports.order_by_text_key(df, ["district", "year", "month"]).collect()]
+    assert got == [("A+", 1), ("A", 10), ("A", 2)]
