@@ -340,3 +340,18 @@ def temperature_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     from monsoon.plans import models
 
     return models.temperature_gap_fill(_current(spark, root), tables.locations(spark, root))
+
+
+def monthly_rain_days(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.monthly_rain_days(_current(spark, root))
+
+
+def station_reporting_latency(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.station_reporting_latency(tables.weather_raw(spark, root), tables.locations(spark, root))
+
+
+district_heat_index_days = _climate_raw("district_heat_index_days")

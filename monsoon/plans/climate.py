@@ -483,3 +483,30 @@ def approx_reporting_stations(raw: DataFrame, locations: DataFrame, rsd: float =
     return rows.groupBy("year", "month").agg(
         F.approx_count_distinct("location_id", rsd).alias("approx_stations"), F.count(F.lit(1)).alias("readings")
     )
+
+
+def district_heat_index_days(raw: DataFrame, locations: DataFrame, threshold: float = 40.0) -> DataFrame:
+    """Per district and year: station-days whose felt maximum temperature reaches ``threshold`` °C.
+
+    Reads raw position 6 (apparent_temperature_max). A station-day delivered several times
+    counts once, when any delivery reaches the threshold. Counted in two grouped steps
+    (station-day, then district-year), both with map-side partial aggregation.
+    """
+    rows = matched_raw_dated(raw, locations).where(F.col("day").isNotNull())
+    felt = number_text("apparent_temperature_max")
+    days = rows.groupBy("district", "location_id", "year", "month", "day").agg(F.max(felt).alias("_felt"))
+    return days.groupBy("district", "year").agg(
+        F.count(F.when(F.col("_felt") >= F.lit(threshold), 1)).alias("heat_days"),
+        F.count(F.lit(1)).alias("station_days"),
+    )
+
+
+DISTRICT_HEAT_INDEX_DAYS_SQL = f"""
+WITH {_MATCHED_DATED},
+d AS (SELECT district, location_id, year, month, {sql_int("split_part(date, '/', 2)")} AS day,
+             max({sql_num('apparent_temperature_max')}) AS felt
+      FROM md WHERE year IS NOT NULL AND month IS NOT NULL AND ({sql_int("split_part(date, '/', 2)")}) IS NOT NULL
+      GROUP BY ALL)
+SELECT district, year, count(*) FILTER (WHERE felt >= 40.0) AS heat_days, count(*) AS station_days
+FROM d GROUP BY district, year
+"""

@@ -256,3 +256,65 @@ v AS (SELECT location_id, year, month, day, precipitation_hours, temperature_2m_
 SELECT location_id, year, month, day, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions, count(*) > 1 AS conflicting
 FROM v GROUP BY location_id, year, month, day HAVING sum(n) > 1
 """
+
+
+def monthly_rain_days(current: DataFrame) -> DataFrame:
+    """Per district-month: current station-days with rain, days with a value, and their share.
+
+    Rainfall frequency next to rainfall amount: ``rain_days`` counts station-days with
+    ``precipitation_hours > 0``, ``days`` those with any precipitation value.
+    """
+    rows = dated(current)
+    p = F.col("precipitation_hours")
+    return (
+        rows.groupBy("district", "year", "month")
+        .agg(F.count(F.when(p > 0, 1)).alias("rain_days"), F.count(p).alias("days"))
+        .withColumn("rain_share", F.when(F.col("days") > 0, F.col("rain_days") / F.col("days")))
+    )
+
+
+MONTHLY_RAIN_DAYS_SQL = f"""
+WITH {OBSERVATIONS_CTES}, {_CURRENT_CTE}
+SELECT district, year, month, count(*) FILTER (WHERE precipitation_hours > 0) AS rain_days,
+       count(precipitation_hours) AS days,
+       CASE WHEN count(precipitation_hours) > 0
+            THEN count(*) FILTER (WHERE precipitation_hours > 0) / count(precipitation_hours) END AS rain_share
+FROM cal WHERE reading_date IS NOT NULL GROUP BY district, year, month
+"""
+
+
+def station_reporting_latency(raw: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per station: how many days after the reading day its first delivery arrives.
+
+    For every station-day on a real calendar date, the lag is the UTC date of its earliest
+    arrival minus the reading date. Per station: station-days, the nearest-rank median lag
+    and the largest lag. The median is exact: lags are counted per distinct value (whole
+    days, a few thousand at most) and a window over those counts finds the middle one.
+    """
+    from monsoon.functions.parsing import utc_day_number
+
+    candidates = merge_candidates(raw, locations, with_reading_date=True).where(F.col("reading_date").isNotNull())
+    first = candidates.groupBy("location_id", "reading_date").agg(F.min("arrived_at").alias("_first"))
+    lags = first.select("location_id", (utc_day_number("_first") - F.unix_date("reading_date")).alias("lag"))
+    counts = lags.groupBy("location_id", "lag").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy("location_id").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumns({"_cum": F.sum("_c").over(w), "_n": F.sum("_c").over(Window.partitionBy("location_id"))})
+    return counts.groupBy("location_id").agg(
+        F.max("_n").alias("station_days"),
+        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") / 2), F.col("lag"))).cast("int").alias("median_lag_days"),
+        F.max("lag").cast("int").alias("max_lag_days"),
+    )
+
+
+STATION_REPORTING_LATENCY_SQL = f"""
+WITH {OBSERVATIONS_CTES},
+c AS (SELECT *, {sql_date('year', 'month', 'day')} AS reading_date FROM obs
+      WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL),
+f AS (SELECT location_id, reading_date, min(arrived_at) AS first FROM c WHERE reading_date IS NOT NULL GROUP BY ALL),
+l AS (SELECT location_id, date_diff('day', reading_date, CAST(timezone('UTC', first) AS DATE)) AS lag FROM f),
+r AS (SELECT location_id, lag, row_number() OVER (PARTITION BY location_id ORDER BY lag) AS pos,
+             count(*) OVER (PARTITION BY location_id) AS n FROM l)
+SELECT location_id, max(n) AS station_days, CAST(max(lag) FILTER (WHERE pos = ceil(n / 2)) AS INTEGER) AS median_lag_days,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM r GROUP BY location_id
+"""

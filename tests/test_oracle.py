@@ -69,6 +69,9 @@ CASES = {
     "water_balance_monthly": climate.WATER_BALANCE_MONTHLY_SQL,
     "wind_direction_rose": climate.WIND_DIRECTION_ROSE_SQL,
     "weather_code_frequency": climate.WEATHER_CODE_FREQUENCY_SQL,
+    "district_heat_index_days": climate.DISTRICT_HEAT_INDEX_DAYS_SQL,
+    "monthly_rain_days": current.MONTHLY_RAIN_DAYS_SQL,
+    "station_reporting_latency": current.STATION_REPORTING_LATENCY_SQL,
 }
 
 
