@@ -111,3 +111,19 @@ def test_sentences_skip_rows_with_a_missing_value(spark):
     stats = spark.createDataFrame([("A", 2020, 2, None, 25.0)], "district string, year int, month int, total_precipitation double, mean_temperature double")
     assert sinks.district_sentences(stats).count() == 0
     assert reports.district_monthly_stats(spark.createDataFrame([], "district string, year int, month int, precipitation_hours double, temperature_2m_mean double")).count() == 0
+
+
+def test_register_line_numbers_survive_file_splits(spark, tmp_path):
+    header = "location_id,latitude,longitude,elevation,utc_offset_seconds,timezone,timezone_abbreviation,city_name"
+    lines = [f"{i},7.0,80.0,{i % 900},19800,Asia/Colombo,+0530,Station {i}" for i in range(5000)]
+    path = tmp_path / "big_register.csv"
+    path.write_text(header + "\n" + "\n".join(lines), encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = read_locations(spark, str(path), fmt="csv")
+        rows = df.select("location_id", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 5000
+    assert all(r.line_no == int(r.location_id) + 2 for r in rows)
