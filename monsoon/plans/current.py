@@ -184,10 +184,10 @@ ORDER BY temperature_2m_max DESC, location_id, reading_date LIMIT 10
 def station_monthly_stats(current: DataFrame) -> DataFrame:
     """Per station-month over current readings: days, completeness and measure statistics."""
     rows = dated(current)
+    # A station has one district, so grouping by it too keeps the aggregate hash-based.
     return (
-        rows.groupBy("location_id", "year", "month")
+        rows.groupBy("location_id", "year", "month", "district")
         .agg(
-            F.max("district").alias("district"),
             F.count(F.lit(1)).alias("days"),
             F.sum(exact("precipitation_hours")).alias("_p"),
             F.sum(exact("temperature_2m_mean")).alias("_t"),

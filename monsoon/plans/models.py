@@ -120,8 +120,7 @@ def station_climate_clusters(current: DataFrame, k: int = 4, seed: int = 7) -> D
     monthly = rows.groupBy("location_id", "month").agg(
         F.avg("temperature_2m_max").alias("t"), F.avg("precipitation_hours").alias("p")
     )
-    overall = rows.groupBy("location_id").agg(
-        F.max("district").alias("district"),
+    overall = rows.groupBy("location_id", "district").agg(
         F.avg("temperature_2m_max").alias("mean_temperature"),
         F.avg("precipitation_hours").alias("mean_precipitation_hours"),
     )
