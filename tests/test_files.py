@@ -127,3 +127,32 @@ def test_register_line_numbers_survive_file_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(rows) == 5000
     assert all(r.line_no == int(r.location_id) + 2 for r in rows)
+
+
+def test_command_line_runs_from_files_to_report_folders(spark, tmp_path):
+    from monsoon.plans import runs
+
+    header = ",".join(f"h{i}" for i in range(21))
+    (tmp_path / "raw").mkdir()
+    lines = [",".join(["1", f"10/{d}/2018", "3", "30.0", "24.0", "27.5"] + ["0"] * 7 + ["10.0", "12.0", "20.0", "90.0", "16.0", "4.0", "x", "y"]) for d in range(1, 4)]
+    (tmp_path / "raw" / "a.csv").write_text(header + "\n" + "\n".join(lines) + "\n", encoding="utf-8")
+    (tmp_path / "stations.csv").write_text(
+        "location_id,latitude,longitude,elevation,utc_offset_seconds,timezone,timezone_abbreviation,city_name\n1,7,80,5,19800,Asia/Colombo,+0530,Alpha",
+        encoding="utf-8",
+    )
+    obs_dir, report_dir = str(tmp_path / "obs"), str(tmp_path / "report")
+    runs.run_preprocess(spark, str(tmp_path / "raw"), str(tmp_path / "stations.csv"), obs_dir)
+    runs.run_district_report(spark, str(tmp_path / "raw"), str(tmp_path / "stations.csv"), report_dir)
+    runs.run_wettest_month(spark, obs_dir, str(tmp_path / "wettest"))
+    runs.run_radiation_percentage(spark, obs_dir, str(tmp_path / "radiation"))
+    runs.run_weekly_max(spark, obs_dir, str(tmp_path / "weekly"))
+    assert read_observations_csv(spark, obs_dir).count() == 3
+    assert spark.read.text(f"{report_dir}/sentences").first().value == (
+        "Alpha had a total precipitation of 30.00 hours with a mean temperature of 27.50 for the 10th month in 2018"
+    )
+    assert spark.read.text(str(tmp_path / "wettest")).first().value == "10th month in 2018 had the highest total precipitation\t30.0"
+    assert spark.read.option("header", True).csv(str(tmp_path / "radiation")).first().percentage_above_15_MJ == "100.0"
+    # three rows rank 0, 1, 2: buckets 1, 2, 2
+    assert spark.read.option("header", True).csv(str(tmp_path / "weekly")).count() == 2
+    with pytest.raises(FileExistsError):
+        runs.run_district_report(spark, str(tmp_path / "raw"), str(tmp_path / "stations.csv"), report_dir)
