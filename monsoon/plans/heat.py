@@ -72,21 +72,46 @@ def weekly_max_temp_hottest_months(obs: DataFrame, k: int = 3, week: str = CALEN
     ``week="calendar"`` buckets days 1-7, 8-14, ... of the month and needs a ``day`` column.
     ``week="cyclic"`` ranks all chosen rows in one sequence by district, year, month, day
     (when present) and daily maximum, and buckets the rank modulo 28.
+
+    The readings are aggregated once: to (year, month, week) sums, counts and maxima for
+    calendar weeks, or to distinct sort keys with row counts for cyclic buckets. The monthly
+    means that pick the hottest months are exact regroupings of that aggregate. The aggregate
+    is checkpointed in the shared folder, so the feed is scanned and parsed once although
+    both the ranking and the bucketing read it.
     """
     obs = obs.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-    chosen = restrict_to_months(obs, hottest_months(monthly_avg_max_temp(obs), k))
+    tmax = "temperature_2m_max"
     if week == CALENDAR:
         if "day" not in obs.columns:
             raise ValueError("calendar weeks need a day column; use week='cyclic' for input without days")
-        result = weekly_max(chosen.where(F.col("day").isNotNull()).withColumn("week", calendar_week("day")))
+        base = obs.groupBy("year", "month", calendar_week("day").alias("week")).agg(
+            F.sum(exact(tmax)).alias("_s"), F.count(tmax).alias("_n"), F.max(tmax).alias("weekly_max_temperature")
+        ).checkpoint()
+        chosen = restrict_to_months(base, hottest_months(_monthly_from(base, "_s", "_n"), k))
+        result = chosen.where(F.col("week").isNotNull()).select("year", "month", "week", "weekly_max_temperature")
     elif week == CYCLIC:
-        within = (["day"] if "day" in obs.columns else []) + ["temperature_2m_max"]
-        result = cyclic_weekly_max(chosen, ["district", "year", "month"], within, "temperature_2m_max")
+        within = (["day"] if "day" in obs.columns else []) + [tmax]
+        keys = obs.groupBy("district", "year", "month", *within).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+        weighted = keys.select(
+            "year",
+            "month",
+            (exact(tmax) * F.col("_rows")).alias("_s"),
+            F.when(F.col(tmax).isNotNull(), F.col("_rows")).alias("_n"),
+        )
+        chosen = restrict_to_months(keys, hottest_months(_monthly_from(weighted, "_s", "_n"), k))
+        result = cyclic_weekly_max(chosen, ["district", "year", "month"], within, tmax, counts="_rows")
     else:
         raise ValueError(f"unknown week mode {week!r}; use 'calendar' or 'cyclic'")
     return result.orderBy("year", "month", "week")
 
 
+def _monthly_from(parts: DataFrame, sums: str, counts: str) -> DataFrame:
+    """Monthly mean daily maxima regrouped from partial exact sums and counts."""
+    return parts.groupBy("year", "month").agg(
+        mean_double(F.sum(sums), F.sum(counts)).alias("avg_max_temp")
+    )
+
+
 def weekly_max_all_months(obs: DataFrame) -> DataFrame:
     """Calendar-week maxima for every year-month, over all districts."""
     rows = obs.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
