@@ -3,7 +3,8 @@
 Points are placed in grid cells. Each query point is compared only with points in its own
 and the eight surrounding cells; its best candidate is final once it is closer than any
 point outside that 3x3 block could be. Unresolved points retry with cells twice as large,
-until the block covers the globe. Stations sharing exact coordinates are handled first by
+until the block covers the globe. The first cell size follows the average density and is
+refined until the densest cell holds about ``CELL_POINTS`` points. Stations sharing exact coordinates are handled first by
 aggregates (their nearest is the smallest other id there, at distance 0), so a crowded
 coordinate never expands into pairs.
 """
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
+# Target number of distinct points per grid cell at the finest search level.
+CELL_POINTS = 64
+
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_KM) -> Column:
     """Great-circle distance in km between two points given in degrees."""
@@ -72,6 +76,16 @@ def nearest_neighbours(stations: DataFrame, radius: float = EARTH_RADIUS_KM) ->
     if box["n"] < 2:
         return shared
     size = max(math.sqrt(max(box["h"] * box["w"], 1e-6) / box["n"]), 1e-4)
+    # Start finer where points crowd: halving the cell size quarters a cell's area, so the
+    # densest cell drops to about CELL_POINTS points and candidate blocks stay small there.
+    densest = (
+        points.groupBy(F.floor(F.col("_plat") / size), F.floor(F.col("_plon") / size))
+        .count()
+        .agg(F.max("count"))
+        .first()[0]
+    )
+    if densest and densest > CELL_POINTS:
+        size = max(size / 2 ** math.ceil(0.5 * math.log2(densest / CELL_POINTS)), 1e-7)
 
     found = []
     pending = alone.checkpoint()

@@ -45,3 +45,34 @@ def test_hottest_months_are_a_top_k_and_a_broadcast_semi_join(spark, sf001, caps
 def test_no_query_uses_a_python_udf(spark, sf001, capsys):
     for name in ["preprocess_weather", "validate_raw_weather", "monthly_temperature_percentiles", "wind_direction_rose", "raw_field_profile"]:
         assert "EvalPython" not in _plan(getattr(catalog, name)(spark, sf001), capsys), name
+
+
+def test_register_above_the_broadcast_bound_joins_by_shuffle(spark, sf001, capsys):
+    from monsoon.operators.lookup import attach_district
+    from monsoon.plans import tables
+    from tests.helpers import rows_set
+
+    raw, locations = tables.weather_raw(spark, sf001), tables.locations(spark, sf001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = attach_district(raw, locations, max_broadcast_rows=0)
+        plan = _plan(shuffled, capsys)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert rows_set(shuffled.select("source_file", "line_no", "district")) == rows_set(
+            attach_district(raw, locations).select("source_file", "line_no", "district")
+        )
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_under_split_feeds_are_spread_before_parsing(spark, sf001):
+    from monsoon.operators.sizing import spread_if_underpartitioned
+    from monsoon.plans import tables
+
+    raw = tables.weather_raw(spark, sf001).coalesce(1)
+    spread = spread_if_underpartitioned(raw, ["source_file", "line_no"])
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    wide = raw.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_if_underpartitioned(wide, ["source_file", "line_no"]) is wide

@@ -118,3 +118,29 @@ def test_radiation_share_divides_by_all_rows(spark):
     obs = _obs(spark, [("A", 2020, 6, d, 0.0, 20.0, 30.0, 0.0, r, 0.0, 0.0) for d, r in enumerate([15.0, 15.1, None], 1)])
     got = reports.radiation_percentage_monthly(obs).first()
     assert abs(got.percentage_above_15_MJ - 100 / 3) < 1e-12
+
+
+def test_nearest_neighbours_in_a_dense_cluster_match_brute_force(spark):
+    import math
+    import random
+
+    from monsoon.operators.geo import nearest_neighbours
+
+    rng = random.Random(5)
+    # Made-up station positions: a tight cluster of 400 plus a few far away, and one shared spot.
+    pts = [(f"c{i}", 7.0 + rng.random() * 0.01, 80.0 + rng.random() * 0.01) for i in range(400)]
+    pts += [(f"f{i}", 5.0 + 4 * rng.random(), 79.0 + 3 * rng.random()) for i in range(10)]
+    pts += [("s1", 8.5, 81.5), ("s2", 8.5, 81.5)]
+    stations = spark.createDataFrame(pts, "location_id string, latitude double, longitude double")
+    got = {r.location_id: (r.neighbour_id, r.distance_km) for r in nearest_neighbours(stations).collect()}
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[1]), math.radians(b[1])
+        dp, dl = p2 - p1, math.radians(b[2] - a[2])
+        h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
+
+    for a in pts:
+        best = min((hav(a, b), b[0]) for b in pts if b[0] != a[0])
+        assert got[a[0]][0] == best[1]
+        assert abs(got[a[0]][1] - best[0]) < 1e-9
