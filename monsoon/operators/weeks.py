@@ -41,6 +41,7 @@ def cyclic_weekly_max(
     value: str,
     out: str = "weekly_max_temperature",
     counts: str | None = None,
+    pin: bool = True,
 ) -> DataFrame:
     """Per (year, month, bucket) the largest non-NULL ``value``, with cyclic buckets.
 
@@ -48,12 +49,16 @@ def cyclic_weekly_max(
     ``value`` must be the last column of ``within``. ``group`` must start with the columns
     whose combination is a unit of the output (it contains ``year`` and ``month``). When
     ``counts`` names a column, ``df`` already holds distinct keys with their row counts.
+    ``pin=False`` skips the checkpoint of the distinct keys when ``df`` is already cheap to
+    recompute (itself read from a checkpoint).
     """
     keys = group + within
     weight = F.sum(counts) if counts else F.count(F.lit(1))
-    # The distinct keys feed both the group sizes and the final join; a checkpoint in the
-    # shared folder computes them once and cuts the lineage.
-    distinct = df.groupBy(*keys).agg(weight.alias("_rows")).checkpoint()
+    distinct = df.groupBy(*keys).agg(weight.alias("_rows"))
+    if pin:
+        # The distinct keys feed both the group sizes and the final join; a checkpoint in the
+        # shared folder computes them once and cuts the lineage.
+        distinct = distinct.checkpoint()
     order = [F.col(c).asc_nulls_first() for c in within]
     in_group = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     distinct = distinct.withColumn("_local", F.coalesce(F.sum("_rows").over(in_group), F.lit(0)))

@@ -1,8 +1,9 @@
 """Path-to-path runs of the reporting jobs, as a scheduler or the command line calls them.
 
 Each run reads delivered files, computes one job and writes its output folder. Inputs are
-either the raw feed plus the register (CSV or Parquet) or a folder of flattened observation
-CSV files written by ``run_preprocess``.
+either the raw feed plus the register (CSV or Parquet) or a folder of observation CSV part
+files: the flat export, or files written by ``run_preprocess``. Observation folders are read
+with the fixed ten-column layout, dropping header lines wherever they repeat.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from monsoon.plans import heat, preprocess, reports
 from monsoon.sources import sinks
 from monsoon.sources.locations import read_locations
-from monsoon.sources.observations import read_observations_csv
+from monsoon.sources.observations import read_observations
 from monsoon.sources.raw import read_raw_weather
 
 
@@ -39,20 +40,20 @@ def run_district_report(spark: SparkSession, raw: str, locations: str, output: s
 
 
 def run_district_report_from_observations(spark: SparkSession, observations: str, output: str, min_year: int = 2015) -> None:
-    """The district-month report from a folder of observation CSV; refuse an existing folder."""
-    sinks.write_district_reports(reports.district_monthly_stats(read_observations_csv(spark, observations), min_year), output)
+    """The district-month report from an observation folder (such as the flat export); refuse an existing folder."""
+    sinks.write_district_reports(reports.district_monthly_stats(read_observations(spark, observations), min_year), output)
 
 
 def run_wettest_month(spark: SparkSession, observations: str, output: str) -> None:
     """Write the wettest year-month line (text, no header); refuse an existing folder."""
     if sinks.path_exists(spark, output):
         raise FileExistsError(f"output directory {output} already exists")
-    sinks.write_key_value_text(reports.max_precipitation_month(read_observations_csv(spark, observations)), output)
+    sinks.write_key_value_text(reports.max_precipitation_month(read_observations(spark, observations)), output)
 
 
 def run_radiation_percentage(spark: SparkSession, observations: str, output: str, threshold: float = 15.0) -> None:
     """Write the monthly radiation shares as headed CSV, replacing earlier output."""
-    sinks.write_result_csv(reports.radiation_percentage_monthly(read_observations_csv(spark, observations), threshold), output)
+    sinks.write_result_csv(reports.radiation_percentage_monthly(read_observations(spark, observations), threshold), output)
 
 
 def run_weekly_max(spark: SparkSession, observations: str, output: str, week: str = heat.CYCLIC, k: int = 3) -> None:
@@ -61,7 +62,7 @@ def run_weekly_max(spark: SparkSession, observations: str, output: str, week: st
     Observation CSV has no day, so the default is cyclic buckets; calendar weeks need flattened
     input with a day column (``load_observations``).
     """
-    sinks.write_result_csv(heat.weekly_max_temp_hottest_months(read_observations_csv(spark, observations), k, week), output)
+    sinks.write_result_csv(heat.weekly_max_temp_hottest_months(read_observations(spark, observations), k, week), output)
 
 
 RUNS = {
