@@ -126,11 +126,12 @@ def merge_landed(raw_batch: DataFrame, locations: DataFrame, current: str) -> No
     """Merge one landed batch of raw rows into the current-readings table at ``current``.
 
     New station-days are inserted; a stored reading is replaced only by a later arrival.
-    Only the touched year partitions are rewritten. Applying the same file twice, or files
-    in any order, leaves the same table.
+    The table is partitioned by year and month, and only the months a batch touches are
+    rewritten (a daily file touches one or two). Applying the same file twice, or files in
+    any order, leaves the same table.
     """
     candidates = merge_candidates(raw_batch, locations).select(*CURRENT_STORED)
-    upsert_partitions(merge_latest(candidates), current, STATION_DAY, merge=merge_latest)
+    upsert_partitions(merge_latest(candidates), current, STATION_DAY, merge=merge_latest, partition=["year", "month"])
 
 
 def start_merge(

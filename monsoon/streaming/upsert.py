@@ -1,38 +1,47 @@
-"""Idempotent upserts into a year-partitioned Parquet table.
+"""Idempotent upserts into a partitioned Parquet table.
 
-A micro-batch's rows replace the rows with the same keys; only the year partitions the batch
+A micro-batch's rows replace the rows with the same keys; only the partitions the batch
 touches are rewritten (dynamic partition overwrite). Re-running a batch after a failure
 writes the same content again, so the table never double-counts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monsoon.sources.sinks import path_exists
 
 
-def upsert_partitions(updates: DataFrame, path: str, keys: list[str], merge=None, partition: str = "year") -> None:
+def upsert_partitions(updates: DataFrame, path: str, keys: list[str], merge=None, partition: str | list[str] = "year") -> None:
     """Upsert ``updates`` into the table at ``path`` (created on first use).
 
     Without ``merge`` an update row replaces the stored row with its keys. With ``merge``
     (a function of the union of stored and update rows) the function decides the new rows
-    of the touched partitions.
+    of the touched partitions. ``partition`` names the partition column or columns.
     """
     spark = updates.sparkSession
-    # The touched years of one micro-batch are few (bounded by the calendar).
+    parts = [partition] if isinstance(partition, str) else list(partition)
     updates = updates.persist()
     try:
         if path_exists(spark, path):
-            years = [r[0] for r in updates.select(partition).distinct().collect()]
-            stored = spark.read.schema(updates.schema).parquet(path).where(F.col(partition).isin(years))
+            # The partitions one micro-batch touches are few (bounded by the calendar).
+            touched = [r.asDict() for r in updates.select(*parts).distinct().collect()]
+            if not touched:
+                return
+            match = reduce(
+                lambda a, b: a | b,
+                [reduce(lambda x, y: x & y, [F.col(c) == F.lit(t[c]) for c in parts]) for t in touched],
+            )
+            stored = spark.read.schema(updates.schema).parquet(path).where(match)
             if merge is None:
                 rows = stored.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
             else:
                 rows = merge(stored.unionByName(updates))
         else:
             rows = updates if merge is None else merge(updates)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
     finally:
         updates.unpersist()
