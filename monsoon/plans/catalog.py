@@ -355,3 +355,9 @@ def station_reporting_latency(spark: SparkSession, root: str) -> DataFrame:
 
 
 district_heat_index_days = _climate_raw("district_heat_index_days")
+
+
+def station_monthly_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.station_monthly_anomaly_flags(_current(spark, root))

@@ -318,3 +318,54 @@ SELECT location_id, max(n) AS station_days, CAST(max(lag) FILTER (WHERE pos = ce
        CAST(max(lag) AS INTEGER) AS max_lag_days
 FROM r GROUP BY location_id
 """
+
+
+def station_monthly_anomaly_flags(current: DataFrame, sigmas: int = 3) -> DataFrame:
+    """Current readings whose daily maximum lies more than ``sigmas`` standard deviations
+    from their station's normal for that calendar month, for sensor fault screening.
+
+    The normal is the mean and sample standard deviation over all years of the station's
+    readings in that calendar month (at most one per day, so a group is bounded by the
+    calendar). Readings are tenths of a degree, so with X = 10x, S = sum X, Q = sum X^2
+    and n readings the test |x - mean| > k * sd is decided exactly, in whole numbers, as
+    (n - 1)(nX - S)^2 > k^2 n (nQ - S^2). Groups of fewer than three readings are skipped.
+    """
+    rows = dated(current).where(F.col("temperature_2m_max").isNotNull())
+    tenths = F.round(F.col("temperature_2m_max") * 10).cast("decimal(38,0)")
+    rows = rows.withColumn("_x", tenths)
+    w = Window.partitionBy("location_id", "month")
+    n = F.count(F.lit(1)).over(w).cast("decimal(38,0)")
+    s = F.sum("_x").over(w)
+    q = F.sum(F.col("_x") * F.col("_x")).over(w)
+    stats = rows.withColumns({"_n": n, "_s": s, "_q": q})
+    dev = F.col("_n") * F.col("_x") - F.col("_s")
+    spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
+    flagged = stats.where(
+        (F.col("_n") >= 3) & ((F.col("_n") - 1) * dev * dev > F.lit(sigmas * sigmas) * F.col("_n") * spread)
+    )
+    mean = F.col("_s").cast("double") / F.col("_n").cast("double") / 10
+    sd = F.sqrt(spread.cast("double") / (F.col("_n") * (F.col("_n") - 1)).cast("double")) / 10
+    return flagged.select(
+        "location_id",
+        "district",
+        "reading_date",
+        "temperature_2m_max",
+        mean.alias("normal_mean"),
+        sd.alias("normal_sd"),
+        ((F.col("temperature_2m_max") - mean) / sd).alias("z_score"),
+    )
+
+
+STATION_MONTHLY_ANOMALY_FLAGS_SQL = f"""
+WITH {OBSERVATIONS_CTES}, {_CURRENT_CTE},
+r AS (SELECT location_id, district, reading_date, month, temperature_2m_max,
+             CAST(round(temperature_2m_max * 10) AS HUGEINT) AS x
+      FROM cal WHERE reading_date IS NOT NULL AND temperature_2m_max IS NOT NULL),
+g AS (SELECT *, count(*) OVER w AS n, sum(x) OVER w AS s, sum(x * x) OVER w AS q
+      FROM r WINDOW w AS (PARTITION BY location_id, month))
+SELECT location_id, district, reading_date, temperature_2m_max,
+       CAST(s AS DOUBLE) / n / 10 AS normal_mean,
+       sqrt(CAST(n * q - s * s AS DOUBLE) / (n * (n - 1))) / 10 AS normal_sd,
+       (temperature_2m_max - CAST(s AS DOUBLE) / n / 10) / (sqrt(CAST(n * q - s * s AS DOUBLE) / (n * (n - 1))) / 10) AS z_score
+FROM g WHERE n >= 3 AND (n - 1) * (n * x - s) * (n * x - s) > 9 * n * (n * q - s * s)
+"""

@@ -72,6 +72,7 @@ CASES = {
     "district_heat_index_days": climate.DISTRICT_HEAT_INDEX_DAYS_SQL,
     "monthly_rain_days": current.MONTHLY_RAIN_DAYS_SQL,
     "station_reporting_latency": current.STATION_REPORTING_LATENCY_SQL,
+    "station_monthly_anomaly_flags": current.STATION_MONTHLY_ANOMALY_FLAGS_SQL,
 }
 
 
