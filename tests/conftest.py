@@ -39,4 +39,7 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return str(data_dir() / "odd")
+    path = data_dir() / "odd"
+    if not path.exists():
+        pytest.skip("no odd-row tables beside the scale folders")
+    return str(path)

@@ -93,6 +93,8 @@ def dataset(request):
     from tests.conftest import data_dir
 
     root = str(data_dir() / request.param)
+    if not (data_dir() / request.param).exists():
+        pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
     for table in ("locations", "weather_raw", "obs_export"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
