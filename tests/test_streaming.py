@@ -79,3 +79,16 @@ def test_merging_files_in_any_order_equals_the_batch_table(spark, odd):
     merged = jobs.read_current(spark, target)
     assert rows_set(merged) == rows_set(current.merge_observations_latest(raw, locations))
     raw.unpersist()
+
+
+def test_streamed_merge_with_a_restart_equals_the_batch_table(spark, odd):
+    raw = tables.weather_raw(spark, odd).persist()
+    locations = tables.locations(spark, odd)
+    base = _base(spark)
+    groups = _batches(raw, 4)
+    for step in (groups[:2], groups[2:]):
+        _land(raw, f"{base}/landing", step)
+        stream = raw_stream(spark, f"{base}/landing", max_files_per_trigger=1)
+        _run(jobs.start_merge(stream, locations, f"{base}/current", f"{base}/ckpt"))
+    assert rows_set(jobs.read_current(spark, f"{base}/current")) == rows_set(current.merge_observations_latest(raw, locations))
+    raw.unpersist()
