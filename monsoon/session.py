@@ -6,11 +6,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and coalesces partitions
 # at runtime, and splits skewed join partitions (one station sends a large share of the feed).
+# Checkpoint files the jobs write are removed once their frames are no longer referenced.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
