@@ -44,7 +44,8 @@ def nearest_neighbours(stations: DataFrame, radius: float = EARTH_RADIUS_KM) ->
     """For each station (``location_id, latitude, longitude``) its nearest other station.
 
     Returns ``location_id, neighbour_id, distance_km``; ties go to the smaller id text.
-    Stations without any other station get no row.
+    Distances are reported to the millimetre (coordinates carry about 0.1 m), which keeps
+    them identical across math libraries. Stations without any other station get no row.
     """
     spark = stations.sparkSession
     ll = ["latitude", "longitude"]
@@ -117,4 +118,4 @@ def nearest_neighbours(stations: DataFrame, radius: float = EARTH_RADIUS_KM) ->
     result = shared
     for part in found:
         result = result.unionByName(part)
-    return result
+    return result.withColumn("distance_km", F.round("distance_km", 6))

@@ -182,17 +182,27 @@ def monthly_climatology(obs: DataFrame) -> DataFrame:
     return monthly.groupBy("district", "month").agg(
         F.count(F.lit(1)).alias("years"),
         mean_double(F.sum("_p"), F.count("_p")).alias("normal_precipitation"),
-        F.avg("_mean").alias("normal_temperature"),
+        mean_of_doubles("_mean").alias("normal_temperature"),
     )
 
 
+def mean_of_doubles(name: str) -> F.Column:
+    """Mean of double values that does not depend on summation order.
+
+    Each value is taken at its shortest decimal text (``decimal(38,18)``), summed exactly,
+    and the sum divided once, so every partitioning and engine gets the same double.
+    """
+    return mean_double(F.sum(F.col(name).cast("decimal(38,18)")), F.count(name))
+
+
 _CLIMATOLOGY_CTES = f"""
 {OBSERVATIONS_CTES},
 t AS (SELECT district, year, month, sum(CAST(precipitation_hours AS DECIMAL(24,6))) AS p,
              {sql_mean('temperature_2m_mean')} AS mean_temperature
       FROM obs WHERE year IS NOT NULL AND month BETWEEN 1 AND 12 GROUP BY ALL),
 c AS (SELECT district, month, count(*) AS years, CAST(sum(p) AS DOUBLE) / count(p) AS normal_precipitation,
-             avg(mean_temperature) AS normal_temperature FROM t GROUP BY district, month)
+             CAST(sum(CAST(CAST(mean_temperature AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count(mean_temperature) AS normal_temperature
+      FROM t GROUP BY district, month)
 """
 
 MONTHLY_CLIMATOLOGY_SQL = f"WITH {_CLIMATOLOGY_CTES} SELECT * FROM c"
@@ -202,7 +212,7 @@ def temperature_anomalies(obs: DataFrame) -> DataFrame:
     """Each district-month's mean temperature against the district's normal for that calendar month."""
     monthly = district_month_exact(obs).where(F.col("month").between(1, 12))
     monthly = monthly.select("district", "year", "month", mean_double(F.col("_t"), F.col("_tn")).alias("mean_temperature"))
-    normals = monthly.groupBy("district", "month").agg(F.avg("mean_temperature").alias("normal_temperature"))
+    normals = monthly.groupBy("district", "month").agg(mean_of_doubles("mean_temperature").alias("normal_temperature"))
     return (
         monthly.where(F.col("mean_temperature").isNotNull())
         .join(normals, ["district", "month"])
@@ -318,28 +328,47 @@ FROM obs, t WHERE month IS NOT NULL GROUP BY month, threshold
 def sunshine_radiation_correlation(obs: DataFrame) -> DataFrame:
     """Pearson correlation of sunshine duration and shortwave radiation per district.
 
-    NULL with fewer than two pairs or when either series is constant; clipped to [-1, 1]
-    against rounding.
+    Readings carry one decimal, so with X and Y in tenths the sums n, SX, SY, SXX, SYY and SXY
+    are exact whole numbers, and r = (n SXY - SX SY) / sqrt((n SXX - SX^2)(n SYY - SY^2)) is
+    computed from them with one rounding each: the same for any partitioning. NULL with fewer
+    than two pairs or when either series is constant.
     """
     s, r = F.col("sunshine_duration"), F.col("shortwave_radiation")
-    rows = obs.where(s.isNotNull() & r.isNotNull())
+    rows = obs.where(s.isNotNull() & r.isNotNull()).select(
+        "district",
+        F.round(s * 10).cast("decimal(38,0)").alias("_x"),
+        F.round(r * 10).cast("decimal(38,0)").alias("_y"),
+    )
     agg = rows.groupBy("district").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr(s, r).alias("_c"),
-        (F.min(s) == F.max(s)).alias("_flat_s"),
-        (F.min(r) == F.max(r)).alias("_flat_r"),
+        F.sum("_x").alias("_sx"),
+        F.sum("_y").alias("_sy"),
+        F.sum(F.col("_x") * F.col("_x")).alias("_sxx"),
+        F.sum(F.col("_y") * F.col("_y")).alias("_syy"),
+        F.sum(F.col("_x") * F.col("_y")).alias("_sxy"),
+    )
+    n = F.col("pairs").cast("decimal(38,0)")
+    cov = n * F.col("_sxy") - F.col("_sx") * F.col("_sy")
+    vx = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
+    vy = n * F.col("_syy") - F.col("_sy") * F.col("_sy")
+    corr = cov.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double"))
+    valid = (F.col("pairs") >= 2) & (vx > 0) & (vy > 0)
+    return agg.select(
+        "district", "pairs", F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("correlation")
     )
-    valid = (F.col("pairs") >= 2) & ~F.col("_flat_s") & ~F.col("_flat_r")
-    return agg.select("district", "pairs", F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_c")))).alias("correlation"))
 
 
 SUNSHINE_RADIATION_CORRELATION_SQL = f"""
-WITH {OBSERVATIONS_CTES}
-SELECT district, count(*) AS pairs,
-       CASE WHEN count(*) >= 2 AND min(sunshine_duration) < max(sunshine_duration)
-                 AND min(shortwave_radiation) < max(shortwave_radiation)
-            THEN greatest(-1.0, least(1.0, corr(sunshine_duration, shortwave_radiation))) END AS correlation
-FROM obs WHERE sunshine_duration IS NOT NULL AND shortwave_radiation IS NOT NULL GROUP BY district
+WITH {OBSERVATIONS_CTES},
+p AS (SELECT district, CAST(round(sunshine_duration * 10) AS HUGEINT) AS x, CAST(round(shortwave_radiation * 10) AS HUGEINT) AS y
+      FROM obs WHERE sunshine_duration IS NOT NULL AND shortwave_radiation IS NOT NULL),
+a AS (SELECT district, count(*) AS pairs, CAST(count(*) AS HUGEINT) AS n, sum(x) AS sx, sum(y) AS sy,
+             sum(x * x) AS sxx, sum(y * y) AS syy, sum(x * y) AS sxy FROM p GROUP BY district)
+SELECT district, pairs,
+       CASE WHEN pairs >= 2 AND n * sxx - sx * sx > 0 AND n * syy - sy * sy > 0
+            THEN greatest(-1.0, least(1.0, CAST(n * sxy - sx * sy AS DOUBLE)
+                 / sqrt(CAST(n * sxx - sx * sx AS DOUBLE) * CAST(n * syy - sy * sy AS DOUBLE)))) END AS correlation
+FROM a
 """
 
 

@@ -221,6 +221,6 @@ d AS (SELECT a.location_id, b.location_id AS neighbour_id,
              2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
                + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km
       FROM s a JOIN s b ON a.location_id <> b.location_id)
-SELECT location_id, neighbour_id, distance_km FROM d
+SELECT location_id, neighbour_id, round(distance_km, 6) AS distance_km FROM d
 QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY distance_km, neighbour_id) = 1
 """

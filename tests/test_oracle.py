@@ -1,4 +1,8 @@
-"""Every job with reference SQL, compared with DuckDB over the same landed tables."""
+"""Every job with reference SQL, compared with DuckDB over the same landed tables.
+
+Doubles are compared exactly: sums are exact decimals and every mean, share or ratio is
+one division of exact values, so both engines produce the same bits.
+"""
 
 import datetime
 import math
@@ -79,8 +83,8 @@ CASES = {
 def _norm(v):
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     return v
 
 
