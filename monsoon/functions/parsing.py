@@ -46,9 +46,10 @@ def exact(c: Column | str) -> Column:
     """A double reading as an exact decimal, for sums that must not depend on order.
 
     Spark converts a double to decimal through its shortest text form, so 25.1 becomes
-    exactly 25.100000.
+    exactly 25.100000. A value beyond the decimal's range (10^18) is treated as missing
+    rather than failing the job.
     """
-    return _col(c).cast(EXACT)
+    return _col(c).try_cast(EXACT)
 
 
 def date_fields(c: Column | str) -> tuple[Column, Column, Column]:

@@ -27,7 +27,7 @@ def district_month_exact(obs: DataFrame) -> DataFrame:
     return _dated(obs).groupBy("district", "year", "month").agg(
         F.sum(exact("precipitation_hours")).alias("_p"),
         F.sum(exact("temperature_2m_mean")).alias("_t"),
-        F.count("temperature_2m_mean").alias("_tn"),
+        F.count(exact("temperature_2m_mean")).alias("_tn"),
         F.count(F.lit(1)).alias("readings"),
     )
 
@@ -192,7 +192,8 @@ def mean_of_doubles(name: str) -> F.Column:
     Each value is taken at its shortest decimal text (``decimal(38,18)``), summed exactly,
     and the sum divided once, so every partitioning and engine gets the same double.
     """
-    return mean_double(F.sum(F.col(name).cast("decimal(38,18)")), F.count(name))
+    value = F.col(name).try_cast("decimal(38,18)")
+    return mean_double(F.sum(value), F.count(value))
 
 
 _CLIMATOLOGY_CTES = f"""

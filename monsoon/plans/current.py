@@ -191,7 +191,7 @@ def station_monthly_stats(current: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("days"),
             F.sum(exact("precipitation_hours")).alias("_p"),
             F.sum(exact("temperature_2m_mean")).alias("_t"),
-            F.count("temperature_2m_mean").alias("_tn"),
+            F.count(exact("temperature_2m_mean")).alias("_tn"),
             F.max("temperature_2m_max").alias("max_temperature"),
         )
         .select(

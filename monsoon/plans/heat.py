@@ -25,7 +25,7 @@ def monthly_avg_max_temp(obs: DataFrame) -> DataFrame:
     return (
         obs.where(F.col("year").isNotNull() & F.col("month").isNotNull())
         .groupBy("year", "month")
-        .agg(F.sum(exact("temperature_2m_max")).alias("_s"), F.count("temperature_2m_max").alias("_n"))
+        .agg(F.sum(exact("temperature_2m_max")).alias("_s"), F.count(exact("temperature_2m_max")).alias("_n"))
         .select("year", "month", mean_double(F.col("_s"), F.col("_n")).alias("avg_max_temp"))
     )
 
@@ -85,7 +85,7 @@ def weekly_max_temp_hottest_months(obs: DataFrame, k: int = 3, week: str = CALEN
         if "day" not in obs.columns:
             raise ValueError("calendar weeks need a day column; use week='cyclic' for input without days")
         base = obs.groupBy("year", "month", calendar_week("day").alias("week")).agg(
-            F.sum(exact(tmax)).alias("_s"), F.count(tmax).alias("_n"), F.max(tmax).alias("weekly_max_temperature")
+            F.sum(exact(tmax)).alias("_s"), F.count(exact(tmax)).alias("_n"), F.max(tmax).alias("weekly_max_temperature")
         ).checkpoint()
         chosen = restrict_to_months(base, hottest_months(_monthly_from(base, "_s", "_n"), k))
         result = chosen.where(F.col("week").isNotNull()).select("year", "month", "week", "weekly_max_temperature")
@@ -96,7 +96,7 @@ def weekly_max_temp_hottest_months(obs: DataFrame, k: int = 3, week: str = CALEN
             "year",
             "month",
             (exact(tmax) * F.col("_rows")).alias("_s"),
-            F.when(F.col(tmax).isNotNull(), F.col("_rows")).alias("_n"),
+            F.when(exact(tmax).isNotNull(), F.col("_rows")).alias("_n"),
         )
         chosen = restrict_to_months(keys, hottest_months(_monthly_from(weighted, "_s", "_n"), k))
         result = cyclic_weekly_max(chosen, ["district", "year", "month"], within, tmax, counts="_rows")
@@ -164,7 +164,7 @@ def hottest_months_per_district(obs: DataFrame, k: int = 3) -> DataFrame:
     monthly = (
         obs.where(F.col("year").isNotNull() & F.col("month").isNotNull())
         .groupBy("district", "year", "month")
-        .agg(F.sum(exact("temperature_2m_max")).alias("_s"), F.count("temperature_2m_max").alias("_n"))
+        .agg(F.sum(exact("temperature_2m_max")).alias("_s"), F.count(exact("temperature_2m_max")).alias("_n"))
         .select("district", "year", "month", mean_double(F.col("_s"), F.col("_n")).alias("avg_max_temp"))
         .where(F.col("avg_max_temp").isNotNull())
     )

@@ -30,7 +30,7 @@ def district_month_totals(obs: DataFrame) -> DataFrame:
         .agg(
             exact_sum("precipitation_hours").alias("_p"),
             exact_sum("temperature_2m_mean").alias("_t"),
-            F.count("temperature_2m_mean").alias("_tn"),
+            F.count(exact("temperature_2m_mean")).alias("_tn"),
             F.count(F.lit(1)).alias("readings"),
         )
         .select(
@@ -67,7 +67,7 @@ def district_monthly_stats(obs: DataFrame, min_year: int = 2015) -> DataFrame:
         .agg(
             exact_sum("precipitation_hours").alias("_p"),
             exact_sum("temperature_2m_mean").alias("_t"),
-            F.count("temperature_2m_mean").alias("_tn"),
+            F.count(exact("temperature_2m_mean")).alias("_tn"),
         )
         .select(
             "district",

@@ -63,7 +63,7 @@ def start_district_monthly_stats(
     state = obs.groupBy("district", "year", "month").agg(
         F.sum(exact("precipitation_hours")).alias("_p"),
         F.sum(exact("temperature_2m_mean")).alias("_t"),
-        F.count("temperature_2m_mean").alias("_tn"),
+        F.count(exact("temperature_2m_mean")).alias("_tn"),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
