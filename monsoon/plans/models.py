@@ -46,7 +46,9 @@ def rain_day_classifier(current: DataFrame, train_until: int = 2021, model_path:
     rows = current.where(F.col("precipitation_hours").isNotNull())
     for c in RAIN_FEATURES:
         rows = rows.where(F.col(c).isNotNull())
-    rows = _season(rows).withColumn("label", (F.col("precipitation_hours") > 0).cast("double"))
+    # The estimators pass over their input several times; pinning the feature rows in the
+    # shared checkpoint folder computes the current readings once.
+    rows = _season(rows).withColumn("label", (F.col("precipitation_hours") > 0).cast("double")).checkpoint()
     inputs = [c for c in RAIN_FEATURES if c != "month"] + ["_month_sin", "_month_cos"]
     pipeline = Pipeline(
         stages=[
@@ -125,7 +127,9 @@ def station_climate_clusters(current: DataFrame, k: int = 4, seed: int = 7) -> D
         F.avg("precipitation_hours").alias("mean_precipitation_hours"),
     )
     wide = monthly.groupBy("location_id").pivot("month", list(range(1, 13))).agg(F.first("t").alias("t"), F.first("p").alias("p"))
-    profile = overall.join(wide, "location_id", "left")
+    # One row per station: pinned so the scaler, k-means and scoring do not recompute the
+    # current readings behind it.
+    profile = overall.join(wide, "location_id", "left").checkpoint()
     inputs = []
     for m in range(1, 13):
         profile = profile.withColumn(f"_t{m}", F.coalesce(F.col(f"{m}_t"), F.col("mean_temperature"), F.lit(0.0)))
@@ -156,7 +160,8 @@ def temperature_gap_fill(current: DataFrame, locations: DataFrame, max_gap_days:
     """
     from monsoon.plans.quality import station_positions
 
-    rows = dated(current).select("location_id", "reading_date", "temperature_2m_max")
+    # Pinned once: every round reads the readings and the neighbour offsets again.
+    rows = dated(current).select("location_id", "reading_date", "temperature_2m_max").checkpoint()
     spans = rows.groupBy("location_id").agg(F.min("reading_date").alias("_a"), F.max("reading_date").alias("_b"))
     grid = spans.select("location_id", F.explode(F.sequence("_a", "_b")).alias("reading_date"))
     state = (
@@ -177,6 +182,7 @@ def temperature_gap_fill(current: DataFrame, locations: DataFrame, max_gap_days:
         )
         .groupBy("location_id", "neighbour_id")
         .agg(F.avg(F.col("temperature_2m_max") - F.col("_nt")).alias("_offset"))
+        .checkpoint()
     )
     by_day = Window.partitionBy("location_id").orderBy("reading_date")
     before = by_day.rowsBetween(Window.unboundedPreceding, -1)
