@@ -143,4 +143,5 @@ def test_nearest_neighbours_in_a_dense_cluster_match_brute_force(spark):
     for a in pts:
         best = min((hav(a, b), b[0]) for b in pts if b[0] != a[0])
         assert got[a[0]][0] == best[1]
-        assert abs(got[a[0]][1] - best[0]) < 1e-9
+        # distances are reported to the millimetre
+        assert abs(got[a[0]][1] - round(best[0], 6)) < 1e-12
