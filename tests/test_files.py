@@ -156,3 +156,19 @@ def test_command_line_runs_from_files_to_report_folders(spark, tmp_path):
     assert spark.read.option("header", True).csv(str(tmp_path / "weekly")).count() == 2
     with pytest.raises(FileExistsError):
         runs.run_district_report(spark, str(tmp_path / "raw"), str(tmp_path / "stations.csv"), report_dir)
+
+
+def test_command_line_entry_parses_paths(spark, tmp_path):
+    from monsoon.__main__ import main
+
+    header = ",".join(f"h{i}" for i in range(21))
+    (tmp_path / "raw").mkdir()
+    line = ",".join(["1", "3/4/2019", "3", "31.0", "24.0", "27.0"] + ["0"] * 7 + ["5.0", "12.0", "20.0", "90.0", "18.0", "4.0", "x", "y"])
+    (tmp_path / "raw" / "a.csv").write_text(f"{header}\n{line}\n", encoding="utf-8")
+    (tmp_path / "stations.csv").write_text(
+        "location_id,latitude,longitude,elevation,utc_offset_seconds,timezone,timezone_abbreviation,city_name\n1,7,80,5,19800,Asia/Colombo,+0530,Alpha",
+        encoding="utf-8",
+    )
+    main(["preprocess", str(tmp_path / "raw"), str(tmp_path / "stations.csv"), str(tmp_path / "obs")])
+    main(["wettest-month", str(tmp_path / "obs"), str(tmp_path / "wettest")])
+    assert spark.read.text(str(tmp_path / "wettest")).first().value == "3rd month in 2019 had the highest total precipitation\t5.0"
