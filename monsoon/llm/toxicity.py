@@ -127,8 +127,9 @@ class SubsequenceClassifier:
         witnesses = Counter()
         for text, label in rows:
             if label:
-                known = {w for w in _words(text) if w in telling}
-                witnesses.update(sorted(known, key=lambda w: (-telling[w], w))[:WITNESSES])
+                known = sorted({w for w in _words(text) if w in telling}, key=lambda w: (-telling[w], w))
+                # A text with one toxic word has no second: what follows is far less common.
+                witnesses.update(w for w in known[:WITNESSES] if 4 * telling[w] >= telling[known[0]])
         bad = sorted((w for w, n in witnesses.items() if n >= 3), key=lambda w: (-witnesses[w], w))[: landmarks // 2]
         if not bad:
             return self
