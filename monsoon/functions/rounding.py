@@ -34,6 +34,13 @@ def mean_2dp(exact_sum: Column, count: Column) -> Column:
     return F.when(n > 0, (hundredths / F.lit(100)).cast("double"))
 
 
+def mean_rank(exact_sum: Column, count: Column) -> Column:
+    """``exact_sum / count`` to 19 decimals, for ranking: equal means compare equal whatever their counts."""
+    precise = exact_sum.try_cast("decimal(20,6)") / count.cast("decimal(12,0)")
+    rough = (exact_sum.cast("double") / count.cast("double")).try_cast("decimal(38,19)")
+    return F.when(count > 0, F.coalesce(precise.cast("decimal(38,19)"), rough))
+
+
 def mean_double(exact_sum: Column, count: Column) -> Column:
     """``exact_sum / count`` as a double: one rounding of the exact sum, one IEEE division.
 

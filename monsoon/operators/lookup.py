@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monsoon.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, spread_if_underpartitioned
+from monsoon.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def location_lookup(locations: DataFrame) -> DataFrame:
@@ -22,12 +22,10 @@ def attach_district(raw: DataFrame, locations: DataFrame, max_broadcast_rows: in
 
     No trimming or case folding; unmatched readings are dropped. Repeats stay. The lookup is
     broadcast when the register is small enough, so the feed is joined in place without a
-    shuffle; a larger register falls back to a shuffle join with skew splitting. A feed read
-    in fewer splits than there are cores is first spread over them, since every job that
-    joins readings goes on to parse their text.
+    shuffle and keeps its input splits; a larger register falls back to a shuffle join with
+    skew splitting.
     """
     lookup = broadcast_if_small(location_lookup(locations), bound=locations, max_rows=max_broadcast_rows)
-    raw = spread_if_underpartitioned(raw, [c for c in ("source_file", "line_no") if c in raw.columns] or ["location_id"])
     return raw.join(lookup, "location_id", "inner")
 
 

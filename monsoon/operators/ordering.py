@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monsoon.session import checkpoint_root
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with 1-based ``rank``.
@@ -35,6 +37,7 @@ def prefix_offsets(df: DataFrame, order: list[str], weight: str, name: str = "of
     table of one row per partition; its running sum gives each partition's start, and a
     window inside the partition adds the local running sum. ``order`` must be unique.
     """
+    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     ranged = ranged.withColumn("_part", F.spark_partition_id())
     totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_part_total"))

@@ -18,19 +18,3 @@ def broadcast_if_small(small: DataFrame, bound: DataFrame | None = None, max_row
     """
     rows = (bound if bound is not None else small).count()
     return F.broadcast(small) if rows <= max_rows else small
-
-
-def spread_if_underpartitioned(df: DataFrame, by: list[str]) -> DataFrame:
-    """Hash-spread ``df`` over the session's cores when its scan yields fewer partitions.
-
-    Text parsing is CPU-bound. A feed that arrives as a few unsplittable files (or a Parquet
-    file with few row groups) is read by only that many tasks; spreading it first lets every
-    core parse. A feed read in at least as many splits as there are cores is left untouched,
-    so large inputs never pay for an extra shuffle. Streaming inputs are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *[F.col(c) for c in by])

@@ -127,7 +127,7 @@ def monthly_avg_max_temp(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hottest_months(spark: SparkSession, root: str) -> DataFrame:
-    return heat.hottest_months(heat.monthly_avg_max_temp(_obs(spark, root)))
+    return heat.hottest_months(_obs(spark, root))
 
 
 def hottest_months_per_district(spark: SparkSession, root: str) -> DataFrame:

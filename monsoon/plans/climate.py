@@ -42,7 +42,7 @@ def district_yearly_exact(obs: DataFrame) -> DataFrame:
         F.sum(exact("precipitation_hours")).alias("_p"), F.count(F.lit(1)).alias("_n")
     )
     return monthly.groupBy("district", "year").agg(
-        F.sum("_p").alias("_p"), F.sum("_n").alias("readings"), F.count("month").alias("months")
+        F.sum("_p").alias("_p"), F.sum("readings").alias("readings"), F.count("month").alias("months")
     )
 
 
@@ -83,7 +83,7 @@ FROM y WHERE total IS NOT NULL
 def year_over_year_precipitation(obs: DataFrame) -> DataFrame:
     """Each district's yearly total against its total for the previous calendar year."""
     yearly = district_yearly_exact(obs).select("district", "year", "_p")
-    previous = yearly.select("district", (F.col("year") + 1).alias("year"), F.col("_p").alias("_prev"))
+    previous = yearly.select("district", (F.col("year").cast("bigint") + 1).alias("year"), F.col("_p").alias("_prev"))
     joined = yearly.join(previous, ["district", "year"], "left")
     return joined.select(
         "district",
@@ -122,10 +122,11 @@ FROM m GROUP BY district, year
 
 def precipitation_rollup(obs: DataFrame) -> DataFrame:
     """Totals per district and year, per district, and overall, labelled by ``grain``."""
-    rows = obs.where(F.col("year").isNotNull())
-    rolled = rows.rollup("district", "year").agg(
-        F.sum(exact("precipitation_hours")).alias("_p"),
-        F.count(F.lit(1)).alias("readings"),
+    # Readings are summed once; only the yearly sums are multiplied for the coarser grains.
+    yearly = district_yearly_exact(obs).where(F.col("year").isNotNull())
+    rolled = yearly.rollup("district", "year").agg(
+        F.sum("_p").alias("_p"),
+        F.sum("readings").alias("readings"),
         F.grouping_id().alias("_g"),
     )
     grain = F.when(F.col("_g") == 0, "district_year").when(F.col("_g") == 1, "district").otherwise("all")
@@ -337,10 +338,10 @@ def sunshine_radiation_correlation(obs: DataFrame) -> DataFrame:
     s, r = F.col("sunshine_duration"), F.col("shortwave_radiation")
     rows = obs.where(s.isNotNull() & r.isNotNull()).select(
         "district",
-        F.round(s * 10).cast("decimal(38,0)").alias("_x"),
-        F.round(r * 10).cast("decimal(38,0)").alias("_y"),
+        F.round(s * 10).try_cast("decimal(18,0)").alias("_x"),
+        F.round(r * 10).try_cast("decimal(18,0)").alias("_y"),
     )
-    agg = rows.groupBy("district").agg(
+    agg = rows.where("_x IS NOT NULL AND _y IS NOT NULL").groupBy("district").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.sum("_x").alias("_sx"),
         F.sum("_y").alias("_sy"),
@@ -378,6 +379,8 @@ def windiest_day_per_district_year(obs: DataFrame) -> DataFrame:
     rows = obs.where(
         F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull() & F.col("wind_speed_max").isNotNull()
     )
+    # A plain maximum for each day first, which can be hashed; the struct's then needs few rows.
+    rows = rows.groupBy("district", "year", "month", "day").agg(F.max("wind_speed_max").alias("wind_speed_max"))
     best = F.max(F.struct(F.col("wind_speed_max"), (-F.col("month")).alias("nm"), (-F.col("day")).alias("nd"))).alias("_b")
     return rows.groupBy("district", "year").agg(best).select(
         "district",

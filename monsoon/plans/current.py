@@ -331,8 +331,8 @@ def station_monthly_anomaly_flags(current: DataFrame, sigmas: int = 3) -> DataFr
     (n - 1)(nX - S)^2 > k^2 n (nQ - S^2). Groups of fewer than three readings are skipped.
     """
     rows = dated(current).where(F.col("temperature_2m_max").isNotNull())
-    tenths = F.round(F.col("temperature_2m_max") * 10).cast("decimal(38,0)")
-    rows = rows.withColumn("_x", tenths)
+    tenths = F.round(F.col("temperature_2m_max") * 10).try_cast("decimal(18,0)")
+    rows = rows.withColumn("_x", tenths).where("_x IS NOT NULL")
     w = Window.partitionBy("location_id", "month")
     n = F.count(F.lit(1)).over(w).cast("decimal(38,0)")
     s = F.sum("_x").over(w)

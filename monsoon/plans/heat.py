@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monsoon.functions.parsing import exact
-from monsoon.functions.rounding import mean_double
+from monsoon.functions.rounding import mean_double, mean_rank
 from monsoon.operators.ordering import top_k, top_k_per_group
 from monsoon.operators.weeks import calendar_week, cyclic_weekly_max
+from monsoon.session import checkpoint_root
 from monsoon.plans.reference_sql import EXPORT_CTES, OBSERVATIONS_CTES, sql_mean
 
 CALENDAR = "calendar"
@@ -22,12 +23,22 @@ CYCLIC = "cyclic"
 
 def monthly_avg_max_temp(obs: DataFrame) -> DataFrame:
     """Mean of non-NULL daily maxima per year-month over all districts, each row weighing once."""
-    return (
-        obs.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-        .groupBy("year", "month")
-        .agg(F.sum(exact("temperature_2m_max")).alias("_s"), F.count(exact("temperature_2m_max")).alias("_n"))
-        .select("year", "month", mean_double(F.col("_s"), F.col("_n")).alias("avg_max_temp"))
-    )
+    return _means(_month_parts(obs), "year", "month").drop("_rank")
+
+
+def _month_parts(obs: DataFrame) -> DataFrame:
+    dated = obs.where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    return dated.withColumns({"_s": exact("temperature_2m_max"), "_n": exact("temperature_2m_max").isNotNull().cast("bigint")})
+
+
+def _means(parts: DataFrame, *by: str) -> DataFrame:
+    """Mean daily maxima of groups from partial exact sums ``_s`` and counts ``_n``.
+
+    ``_rank`` orders them: as a double, the same mean of other readings can differ in its last bit.
+    """
+    total, count = F.col("_total"), F.col("_count")
+    groups = parts.groupBy(*by).agg(F.sum("_s").alias("_total"), F.sum("_n").alias("_count"))
+    return groups.select(*by, mean_double(total, count).alias("avg_max_temp"), mean_rank(total, count).alias("_rank"))
 
 
 MONTHLY_AVG_MAX_TEMP_SQL = f"""
@@ -37,13 +48,14 @@ FROM obs WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
 """
 
 
-def hottest_months(monthly: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` year-months with the largest ``avg_max_temp``; ties to the earlier year-month."""
-    ranked = top_k(
-        monthly.where(F.col("avg_max_temp").isNotNull()),
-        k,
-        [F.col("avg_max_temp").desc(), F.col("year").asc(), F.col("month").asc()],
-    )
+def hottest_months(obs: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` year-months with the highest mean daily maximum; ties to the earlier year-month."""
+    return _hottest(_means(_month_parts(obs), "year", "month"), k)
+
+
+def _hottest(monthly: DataFrame, k: int) -> DataFrame:
+    order = [F.col("_rank").desc(), F.col("year").asc(), F.col("month").asc()]
+    ranked = top_k(monthly.where(F.col("avg_max_temp").isNotNull()), k, order)
     return ranked.select(F.col("rank").cast("int"), "year", "month", "avg_max_temp")
 
 
@@ -79,6 +91,7 @@ def weekly_max_temp_hottest_months(obs: DataFrame, k: int = 3, week: str = CALEN
     is checkpointed in the shared folder, so the feed is scanned and parsed once although
     both the ranking and the bucketing read it.
     """
+    checkpoint_root(obs.sparkSession)
     obs = obs.where(F.col("year").isNotNull() & F.col("month").isNotNull())
     tmax = "temperature_2m_max"
     if week == CALENDAR:
@@ -87,7 +100,7 @@ def weekly_max_temp_hottest_months(obs: DataFrame, k: int = 3, week: str = CALEN
         base = obs.groupBy("year", "month", calendar_week("day").alias("week")).agg(
             F.sum(exact(tmax)).alias("_s"), F.count(exact(tmax)).alias("_n"), F.max(tmax).alias("weekly_max_temperature")
         ).checkpoint()
-        chosen = restrict_to_months(base, hottest_months(_monthly_from(base, "_s", "_n"), k))
+        chosen = restrict_to_months(base, _hottest(_means(base, "year", "month"), k))
         result = chosen.where(F.col("week").isNotNull()).select("year", "month", "week", "weekly_max_temperature")
     elif week == CYCLIC:
         within = (["day"] if "day" in obs.columns else []) + [tmax]
@@ -98,20 +111,13 @@ def weekly_max_temp_hottest_months(obs: DataFrame, k: int = 3, week: str = CALEN
             (exact(tmax) * F.col("_rows")).alias("_s"),
             F.when(exact(tmax).isNotNull(), F.col("_rows")).alias("_n"),
         )
-        chosen = restrict_to_months(keys, hottest_months(_monthly_from(weighted, "_s", "_n"), k))
+        chosen = restrict_to_months(keys, _hottest(_means(weighted, "year", "month"), k))
         result = cyclic_weekly_max(chosen, ["district", "year", "month"], within, tmax, counts="_rows")
     else:
         raise ValueError(f"unknown week mode {week!r}; use 'calendar' or 'cyclic'")
     return result.orderBy("year", "month", "week")
 
 
-def _monthly_from(parts: DataFrame, sums: str, counts: str) -> DataFrame:
-    """Monthly mean daily maxima regrouped from partial exact sums and counts."""
-    return parts.groupBy("year", "month").agg(
-        mean_double(F.sum(sums), F.sum(counts)).alias("avg_max_temp")
-    )
-
-
 def weekly_max_all_months(obs: DataFrame) -> DataFrame:
     """Calendar-week maxima for every year-month, over all districts."""
     rows = obs.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
@@ -161,16 +167,8 @@ WEEKLY_MAX_TEMP_EXPORT_CYCLIC_SQL = _cyclic_sql(
 
 def hottest_months_per_district(obs: DataFrame, k: int = 3) -> DataFrame:
     """Per district, its ``k`` year-months with the largest mean daily maximum; ties to the earlier."""
-    monthly = (
-        obs.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-        .groupBy("district", "year", "month")
-        .agg(F.sum(exact("temperature_2m_max")).alias("_s"), F.count(exact("temperature_2m_max")).alias("_n"))
-        .select("district", "year", "month", mean_double(F.col("_s"), F.col("_n")).alias("avg_max_temp"))
-        .where(F.col("avg_max_temp").isNotNull())
-    )
-    ranked = top_k_per_group(
-        monthly, k, ["district"], [F.col("avg_max_temp").desc(), F.col("year").asc(), F.col("month").asc()]
-    )
+    monthly = _means(_month_parts(obs), "district", "year", "month").where(F.col("avg_max_temp").isNotNull())
+    ranked = top_k_per_group(monthly, k, ["district"], [F.col("_rank").desc(), F.col("year").asc(), F.col("month").asc()])
     return ranked.select("district", F.col("rank").cast("int"), "year", "month", "avg_max_temp")
 
 

@@ -78,16 +78,16 @@ def score_rain_days(model_path: str, current: DataFrame) -> DataFrame:
     return _scored(PipelineModel.load(model_path), _season(rows))
 
 
-def monthly_precip_forecast(obs: DataFrame, min_years: int = 3) -> DataFrame:
+def monthly_precip_forecast(obs: DataFrame, prior_years: float = 3.0) -> DataFrame:
     """Next year's precipitation hours per district and calendar month.
 
     For each district and month, yearly totals are fitted with a least-squares line over
-    the years (``regr_slope``/``regr_intercept`` aggregates) and extended to the year after
-    the district's record ends; with fewer than ``min_years`` years the forecast is their
-    mean. Never negative.
+    the years and extended to the year after the district's record ends. The slope is drawn
+    towards zero as if ``prior_years`` more years had shown no trend, so a short history is
+    forecast near its mean. Never negative. Years outside 1-9998 are taken as misread.
     """
     totals = (
-        obs.where(F.col("year").isNotNull() & F.col("month").between(1, 12))
+        obs.where(F.col("year").between(1, 9998) & F.col("month").between(1, 12))
         .groupBy("district", "year", "month")
         .agg(F.sum(exact("precipitation_hours")).cast("double").alias("total"))
         .where(F.col("total").isNotNull())
@@ -96,18 +96,17 @@ def monthly_precip_forecast(obs: DataFrame, min_years: int = 3) -> DataFrame:
     fits = totals.groupBy("district", "month").agg(
         F.count(F.lit(1)).alias("history_years"),
         F.avg("total").alias("_mean"),
-        F.regr_slope("total", "year").alias("_slope"),
-        F.regr_intercept("total", "year").alias("_intercept"),
+        F.avg("year").alias("_middle"),
+        F.coalesce(F.regr_slope("total", "year"), F.lit(0.0)).alias("_slope"),
     )
-    trend = F.col("_intercept") + F.col("_slope") * F.col("target_year")
-    use_trend = (F.col("history_years") >= min_years) & F.col("_slope").isNotNull()
+    n = F.col("history_years")
+    trend = F.col("_mean") + F.col("_slope") * (n / (n + prior_years)) * (F.col("target_year") - F.col("_middle"))
     return fits.join(target, "district").select(
         "district",
         F.col("target_year").cast("int").alias("year"),
         "month",
-        F.greatest(F.lit(0.0), F.when(use_trend, trend).otherwise(F.col("_mean"))).alias("forecast_precipitation"),
+        F.greatest(F.lit(0.0), trend).alias("forecast_precipitation"),
         "history_years",
-        F.when(use_trend, "linear_trend").otherwise("mean").alias("method"),
     )
 
 
@@ -148,7 +147,7 @@ def station_climate_clusters(current: DataFrame, k: int = 4, seed: int = 7) -> D
     )
 
 
-def temperature_gap_fill(current: DataFrame, locations: DataFrame, max_gap_days: int = 7, max_rounds: int = 10) -> DataFrame:
+def temperature_gap_fill(current: DataFrame, locations: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """Daily maximum temperature for every station-day between a station's first and last reading.
 
     Observed values are kept. Missing days are filled in rounds until a round fills nothing:
@@ -188,7 +187,7 @@ def temperature_gap_fill(current: DataFrame, locations: DataFrame, max_gap_days:
     before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     after = by_day.rowsBetween(1, Window.unboundedFollowing)
     missing = state.where(F.col("temperature_2m_max").isNull()).count()
-    for _ in range(max_rounds):
+    while missing:
         known = F.when(F.col("temperature_2m_max").isNotNull(), F.struct(F.unix_date("reading_date").alias("d"), F.col("temperature_2m_max").alias("v")))
         with_ends = state.withColumn("_k", known).withColumns(
             {"_prev": F.last("_k", ignorenulls=True).over(before), "_next": F.first("_k", ignorenulls=True).over(after)}

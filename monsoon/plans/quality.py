@@ -182,12 +182,19 @@ def late_arrival_summary(raw: DataFrame, late_after_days: int = 7) -> DataFrame:
     year, month, day = date_fields("date")
     reading = calendar_date(year, month, day)
     lag = utc_day_number("arrived_at") - F.unix_date(reading)
-    return raw.groupBy("batch_id").agg(
-        F.min("source_file").alias("source_file"),
+    # The file name is text, which only a sort can take the minimum of: it comes last, over few rows.
+    files = raw.groupBy("batch_id", "source_file").agg(
         F.min("arrived_at").alias("arrived_at"),
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(lag > late_after_days, 1)).alias("late"),
         F.max(lag).cast("int").alias("max_lag_days"),
+    )
+    return files.groupBy("batch_id").agg(
+        F.min("source_file").alias("source_file"),
+        F.min("arrived_at").alias("arrived_at"),
+        F.sum("rows").alias("rows"),
+        F.sum("late").alias("late"),
+        F.max("max_lag_days").alias("max_lag_days"),
     ).select("batch_id", "source_file", "arrived_at", "rows", "late", "max_lag_days")
 
 

@@ -134,11 +134,21 @@ def test_no_positive_total_gives_no_wettest_month(spark):
 
 def test_equal_mean_maxima_pick_the_earliest_three(spark):
     rows = [("A", 2020, m, 30.0) for m in (4, 1, 3, 2)]
-    monthly = heat.monthly_avg_max_temp(spark.createDataFrame(rows, "district string, year int, month int, temperature_2m_max double"))
-    got = [(r.rank, r.month) for r in heat.hottest_months(monthly).collect()]
+    obs = spark.createDataFrame(rows, "district string, year int, month int, temperature_2m_max double")
+    got = [(r.rank, r.month) for r in heat.hottest_months(obs).collect()]
     assert got == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_equal_means_of_different_numbers_of_readings_are_ties(spark):
+    # As doubles, the mean of three readings of 20.4 comes out above 20.4.
+    rows = [("A", 2021, 1, 1, 20.4)] * 3 + [("A", 2020, 5, 1, 20.4)]
+    obs = spark.createDataFrame(rows, "district string, year int, month int, day int, temperature_2m_max double")
+    assert [r.year for r in heat.hottest_months(obs).collect()] == [2020, 2021]
+    assert [r.year for r in heat.hottest_months_per_district(obs).collect()] == [2020, 2021]
+    for week in ("calendar", "cyclic"):
+        assert [r.year for r in heat.weekly_max_temp_hottest_months(obs, k=1, week=week).collect()] == [2020]
+
+
 @pytest.mark.parametrize(
     "values, expected",
     [([25.0, 25.0, 25.0, 25.1], 25.03), ([25.125], 25.13), ([-0.125], -0.13), ([0.005], 0.01), ([1.0, 2.0], 1.5)],

@@ -25,14 +25,16 @@ def test_rain_classifier_beats_chance_on_later_years(spark, sf001, tmp_path):
     assert again.count() >= scored.count()
 
 
-def test_forecast_follows_a_least_squares_line(spark):
+def test_forecast_draws_the_trend_towards_the_mean(spark):
     years = [2015, 2016, 2017, 2018]
     rows = [("A", y, 3, float(h), 27.0) for y, hours in zip(years, [10, 12, 15, 17]) for h in [hours]]
     obs = spark.createDataFrame(rows, "district string, year int, month int, precipitation_hours double, temperature_2m_mean double")
     got = models.monthly_precip_forecast(obs).first()
-    slope, intercept = np.polyfit(years, [10, 12, 15, 17], 1)
-    assert got.year == 2019 and got.method == "linear_trend"
-    assert abs(got.forecast_precipitation - (slope * 2019 + intercept)) < 1e-9
+    slope, _ = np.polyfit(years, [10, 12, 15, 17], 1)
+    assert got.year == 2019 and got.history_years == 4
+    assert abs(got.forecast_precipitation - (13.5 + slope * 4 / 7 * 2.5)) < 1e-9
+    single = models.monthly_precip_forecast(obs.where("year = 2015").unionByName(obs.where("year = 2016").withColumn("year", F.lit(2147483647))))
+    assert [(r.year, r.forecast_precipitation) for r in single.collect()] == [(2016, 10.0)]
 
 
 def test_every_station_gets_one_cluster(spark, sf001):
@@ -58,3 +60,19 @@ def test_gap_fill_interpolates_then_borrows_from_the_nearest_station(spark):
     # b on day 5 copies a (30.0) shifted by b's mean excess over a on common observed days (+1.0).
     assert got[("b", 5)] == (31.0, "neighbour")
     assert len([k for k in got if k[0] == "b"]) == 5
+
+
+def test_gap_fill_goes_on_until_nothing_is_left(spark):
+    # Each station's nearest neighbour is the one before it, so values travel along the chain one round at a time.
+    n = 13
+    locations = locations_df(spark, [(f"s{i:02d}", "X", 7.0, 80.0 + 0.01 * i * (1 + 0.01 * i)) for i in range(n)])
+    day = datetime.date(2020, 1, 1)
+    rows = []
+    for i in range(n):
+        for k in range(30):
+            if i == 0 or k in (0, 29):
+                date = day + datetime.timedelta(days=k)
+                rows.append((f"s{i:02d}", 2020, date.month, date.day, "X", 0.0, 25.0, 30.0 + i, 1.0, 10.0, 100.0, 5.0, datetime.datetime(2020, 3, 1), date))
+    schema = ", ".join(f"{c} {t}" for c, t in zip(CURRENT_COLUMNS + ["reading_date"], ["string", "int", "int", "int", "string"] + ["double"] * 7 + ["timestamp", "date"]))
+    filled = models.temperature_gap_fill(spark.createDataFrame(rows, schema), locations)
+    assert filled.where("temperature_2m_max IS NULL").count() == 0 and filled.count() == 30 * n

@@ -67,12 +67,10 @@ def test_register_above_the_broadcast_bound_joins_by_shuffle(spark, sf001, capsy
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
-def test_under_split_feeds_are_spread_before_parsing(spark, sf001):
-    from monsoon.operators.sizing import spread_if_underpartitioned
+def test_station_join_keeps_the_feeds_splits(spark, sf001):
+    from monsoon.operators.lookup import attach_district
     from monsoon.plans import tables
 
-    raw = tables.weather_raw(spark, sf001).coalesce(1)
-    spread = spread_if_underpartitioned(raw, ["source_file", "line_no"])
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = raw.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_if_underpartitioned(wide, ["source_file", "line_no"]) is wide
+    raw = tables.weather_raw(spark, sf001).repartition(3)
+    joined = attach_district(raw, tables.locations(spark, sf001))
+    assert joined.rdd.getNumPartitions() == 3
