@@ -26,10 +26,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a local folder stands in for the shared checkpoint folder.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="monsoon-ckpt-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    # Tests run on one machine, so a local folder stands in where no shared one is named.
+    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="monsoon-ckpt-"))
     yield session
 
 
