@@ -42,14 +42,13 @@ def number_text(c: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN) & ~F.isnan(v) & (F.abs(v) != float("inf")), v)
 
 
-def exact(c: Column | str) -> Column:
-    """A double reading as an exact decimal, for sums that must not depend on order.
+def exact(c: Column | str, kind: str = EXACT.simpleString()) -> Column:
+    """A double reading as a decimal; NULL beyond the decimal's range, rounded at its scale.
 
     Spark converts a double to decimal through its shortest text form, so 25.1 becomes
-    exactly 25.100000. A value beyond the decimal's range (10^18) is treated as missing
-    rather than failing the job.
+    exactly 25.100000. Sum readings with ``totals.total``, which also counts what is lost here.
     """
-    return _col(c).try_cast(EXACT)
+    return _col(c).try_cast(kind)
 
 
 def date_fields(c: Column | str) -> tuple[Column, Column, Column]:

@@ -1,12 +1,11 @@
 """Great-circle distances and exact nearest neighbours without an all-pairs join.
 
-Points are placed in grid cells. Each query point is compared only with points in its own
-and the eight surrounding cells; its best candidate is final once it is closer than any
-point outside that 3x3 block could be. Unresolved points retry with cells twice as large,
-until the block covers the globe. The first cell size follows the average density and is
-refined until the densest cell holds about ``CELL_POINTS`` points. Stations sharing exact coordinates are handled first by
-aggregates (their nearest is the smallest other id there, at distance 0), so a crowded
-coordinate never expands into pairs.
+Points are placed in cubes of a grid around the sphere, which has no seam at 180 degrees and
+no narrow cells at the poles. Each query point is compared only with points in its own and the
+26 surrounding cubes; its best candidate is final once it is closer than one edge. Unresolved
+points retry with wider cubes, until these cover the globe. Stations sharing exact coordinates
+are handled first by aggregates (their nearest is the smallest other id there, at distance 0),
+so a crowded coordinate never expands into pairs.
 """
 
 from __future__ import annotations
@@ -16,10 +15,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monsoon.session import checkpoint_root
+
 EARTH_RADIUS_KM = 6371.0
 
-# Target number of distinct points per grid cell at the finest search level.
+# Largest number of distinct points per cube at the finest search level.
 CELL_POINTS = 64
+# How much wider the cubes get from one level to the next, and the narrowest edge.
+GROWTH = 4
+FINEST_KM = 1e-9
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_KM) -> Column:
@@ -30,22 +34,23 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
     return 2 * radius * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def _block_clearance_km(lat: Column, lon: Column, size: float, radius: float) -> Column:
-    """Lower bound of the distance from a point to anything outside its 3x3 cell block."""
-    i, j = F.floor(lat / size), F.floor(lon / size)
-    dlat = F.least(lat - (i - 1) * size, (i + 2) * size - lat)
-    dlon = F.least(lon - (j - 1) * size, (j + 2) * size - lon)
-    by_lat = radius * F.radians(dlat)
-    by_lon = radius * F.asin(F.least(F.lit(1.0), F.cos(F.radians(lat)) * F.sin(F.radians(F.least(dlon, F.lit(90.0))))))
-    return F.least(by_lat, by_lon)
+def _cells(lat: Column, lon: Column, size: float, radius: float) -> list[Column]:
+    """The cube of edge ``size`` km that holds a point of the sphere."""
+    p, m = F.radians(lat), F.radians(lon)
+    place = [F.cos(p) * F.cos(m), F.cos(p) * F.sin(m), F.sin(p)]
+    return [F.floor(c * radius / size) for c in place]
+
+
+def _densest(points: DataFrame, size: float, radius: float) -> int:
+    cells = _cells(F.col("_plat"), F.col("_plon"), size, radius)
+    return points.groupBy(*cells).count().agg(F.max("count")).first()[0] or 0
 
 
 def nearest_neighbours(stations: DataFrame, radius: float = EARTH_RADIUS_KM) -> DataFrame:
     """For each station (``location_id, latitude, longitude``) its nearest other station.
 
     Returns ``location_id, neighbour_id, distance_km``; ties go to the smaller id text.
-    Distances are reported to the millimetre (coordinates carry about 0.1 m), which keeps
-    them identical across math libraries. Stations without any other station get no row.
+    Stations without coordinates or without any other station get no row.
     """
     spark = stations.sparkSession
     ll = ["latitude", "longitude"]
@@ -69,53 +74,46 @@ def nearest_neighbours(stations: DataFrame, radius: float = EARTH_RADIUS_KM) ->
     points = at.select(F.col("latitude").alias("_plat"), F.col("longitude").alias("_plon"), F.col("_m1").alias("_pid"))
     alone = stations.join(at.where(F.col("_n") == 1).select(*ll), ll).select("location_id", *ll)
 
-    box = stations.agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.max("latitude") - F.min("latitude")).alias("h"),
-        (F.max("longitude") - F.min("longitude")).alias("w"),
-    ).first()
-    if box["n"] < 2:
+    checkpoint_root(spark)
+    points = points.where("_plat IS NOT NULL AND _plon IS NOT NULL").checkpoint()
+    n = points.count()
+    if n < 2:
         return shared
-    size = max(math.sqrt(max(box["h"] * box["w"], 1e-6) / box["n"]), 1e-4)
-    # Start finer where points crowd: halving the cell size quarters a cell's area, so the
-    # densest cell drops to about CELL_POINTS points and candidate blocks stay small there.
-    densest = (
-        points.groupBy(F.floor(F.col("_plat") / size), F.floor(F.col("_plon") / size))
-        .count()
-        .agg(F.max("count"))
-        .first()[0]
-    )
-    if densest and densest > CELL_POINTS:
-        size = max(size / 2 ** math.ceil(0.5 * math.log2(densest / CELL_POINTS)), 1e-7)
+    # The first cells are as wide as the network's extent allows for one point each; where
+    # points crowd, cells shrink until the densest is small enough to compare all with all.
+    edges = [f(c) for c in _cells(F.col("_plat"), F.col("_plon"), 1e-3, radius) for f in (F.min, F.max)]
+    bounds = points.agg(*[e.alias(f"e{i}") for i, e in enumerate(edges)]).first()
+    extent = max(high - low + 1 for low, high in zip(bounds[::2], bounds[1::2], strict=True)) * 1e-3
+    size = extent / math.sqrt(n)
+    while size > FINEST_KM and _densest(points, size, radius) > CELL_POINTS:
+        size /= GROWTH
 
     found = []
-    pending = alone.checkpoint()
-    offsets = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di in (-1, 0, 1) for dj in (-1, 0, 1)])
+    pending = alone.where("latitude IS NOT NULL AND longitude IS NOT NULL").checkpoint()
+    steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     while True:
-        whole_globe = 3 * size >= 360.0
-        cell_size = 360.0 if whole_globe else size
-        q = pending.select(
-            "location_id", *ll, F.floor(F.col("latitude") / cell_size).alias("_ci"),
-            F.floor(F.col("longitude") / cell_size).alias("_cj"), F.explode(offsets).alias("_o"),
-        )
-        p = points.select("*", F.floor(F.col("_plat") / cell_size).alias("_pci"), F.floor(F.col("_plon") / cell_size).alias("_pcj"))
-        # With 360-degree cells every point lies in cells -1 or 0, so the block covers the globe.
-        cand = q.join(
-            p, (F.col("_ci") + F.col("_o.di") == F.col("_pci")) & (F.col("_cj") + F.col("_o.dj") == F.col("_pcj"))
-        )
+        # Cubes as wide as the sphere reach all of it with their neighbours.
+        last = size >= 2 * radius
+        q = pending
+        for name, cell in zip("ijk", _cells(F.col("latitude"), F.col("longitude"), size, radius), strict=True):
+            q = q.withColumn(f"_{name}", cell).withColumn(f"_d{name}", F.explode(steps))
+            q = q.withColumn(f"_{name}", F.col(f"_{name}") + F.col(f"_d{name}")).drop(f"_d{name}")
+        cells = _cells(F.col("_plat"), F.col("_plon"), size, radius)
+        p = points.select("*", *[c.alias(f"_{name}") for name, c in zip("ijk", cells, strict=True)])
+        cand = q.join(p, ["_i", "_j", "_k"])
         cand = cand.where(~((F.col("_plat") == F.col("latitude")) & (F.col("_plon") == F.col("longitude"))))
         cand = cand.withColumn("_d", haversine_km(F.col("latitude"), F.col("longitude"), F.col("_plat"), F.col("_plon"), radius))
-        best = cand.groupBy("location_id", *ll).agg(F.min(F.struct("_d", "_pid")).alias("_b"))
-        clearance = F.lit(float("inf")) if whole_globe else _block_clearance_km(F.col("latitude"), F.col("longitude"), cell_size, radius)
-        settled = best.where(F.col("_b._d") < clearance).select(
+        best = cand.groupBy("location_id").agg(F.min(F.struct("_d", "_pid")).alias("_b"))
+        # Whatever lies outside the 27 cubes is farther away than one edge.
+        settled = best.where(F.lit(last) | (F.col("_b._d") < 0.999 * size)).select(
             "location_id", F.col("_b._pid").alias("neighbour_id"), F.col("_b._d").alias("distance_km")
         ).checkpoint()
         found.append(settled)
         pending = pending.join(settled.select("location_id"), "location_id", "left_anti").checkpoint()
-        if whole_globe or pending.isEmpty():
+        if last or pending.isEmpty():
             break
-        size *= 2
+        size *= GROWTH
     result = shared
     for part in found:
         result = result.unionByName(part)
-    return result.withColumn("distance_km", F.round("distance_km", 6))
+    return result

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monsoon.functions.parsing import date_fields, exact, integer_text, number_text
+from monsoon.functions.parsing import date_fields, integer_text, number_text
 from monsoon.functions.rounding import mean_double
+from monsoon.functions.totals import minus, sum_totals, total
 from monsoon.operators.lookup import attach_district
 from monsoon.operators.ordering import top_k_per_group
 from monsoon.plans.reference_sql import LOOKUP_CTE, MATCHED_CTE, OBSERVATIONS_CTES, sql_int, sql_mean, sql_num
@@ -25,9 +26,9 @@ def _dated(obs: DataFrame) -> DataFrame:
 def district_month_exact(obs: DataFrame) -> DataFrame:
     """Exact per district-month sums: ``_p`` precipitation, ``_t``/``_tn`` temperature, ``readings``."""
     return _dated(obs).groupBy("district", "year", "month").agg(
-        F.sum(exact("precipitation_hours")).alias("_p"),
-        F.sum(exact("temperature_2m_mean")).alias("_t"),
-        F.count(exact("temperature_2m_mean")).alias("_tn"),
+        total("precipitation_hours").alias("_p"),
+        total("temperature_2m_mean").alias("_t"),
+        F.count("temperature_2m_mean").alias("_tn"),
         F.count(F.lit(1)).alias("readings"),
     )
 
@@ -39,17 +40,17 @@ def district_yearly_exact(obs: DataFrame) -> DataFrame:
     months needs no separate distinct aggregate.
     """
     monthly = obs.where(F.col("year").isNotNull()).groupBy("district", "year", "month").agg(
-        F.sum(exact("precipitation_hours")).alias("_p"), F.count(F.lit(1)).alias("_n")
+        total("precipitation_hours").alias("_p"), F.count(F.lit(1)).alias("_n")
     )
     return monthly.groupBy("district", "year").agg(
-        F.sum("_p").alias("_p"), F.sum("_n").alias("readings"), F.count("month").alias("months")
+        sum_totals("_p").alias("_p"), F.sum("_n").alias("readings"), F.count("month").alias("months")
     )
 
 
 def district_yearly_precipitation(obs: DataFrame) -> DataFrame:
     """Total precipitation hours, readings and distinct months per district and year."""
     return district_yearly_exact(obs).select(
-        "district", "year", F.col("_p").cast("double").alias("total_precipitation"), "readings", "months"
+        "district", "year", F.col("_p.value").alias("total_precipitation"), "readings", "months"
     )
 
 
@@ -66,7 +67,7 @@ def district_precip_rank_per_year(obs: DataFrame) -> DataFrame:
     yearly = district_yearly_exact(obs).where(F.col("_p").isNotNull())
     w = Window.partitionBy("year").orderBy(F.col("_p").desc())
     return yearly.select(
-        "year", "district", F.col("_p").cast("double").alias("total_precipitation"), F.rank().over(w).cast("int").alias("rank")
+        "year", "district", F.col("_p.value").alias("total_precipitation"), F.rank().over(w).cast("int").alias("rank")
     )
 
 
@@ -88,9 +89,9 @@ def year_over_year_precipitation(obs: DataFrame) -> DataFrame:
     return joined.select(
         "district",
         "year",
-        F.col("_p").cast("double").alias("total_precipitation"),
-        F.col("_prev").cast("double").alias("previous_total"),
-        (F.col("_p") - F.col("_prev")).cast("double").alias("change"),
+        F.col("_p.value").alias("total_precipitation"),
+        F.col("_prev.value").alias("previous_total"),
+        minus(F.col("_p"), F.col("_prev"))["value"].alias("change"),
     )
 
 
@@ -107,8 +108,8 @@ FROM y a LEFT JOIN y b ON a.district = b.district AND b.year = a.year - 1
 def precipitation_pivot_by_month(obs: DataFrame) -> DataFrame:
     """One row per district and year with the twelve monthly precipitation totals side by side."""
     monthly = district_month_exact(obs).where(F.col("month").between(1, 12))
-    wide = monthly.groupBy("district", "year").pivot("month", list(range(1, 13))).agg(F.first("_p"))
-    return wide.select("district", "year", *[F.col(str(m)).cast("double").alias(MONTH_COLUMNS[m - 1]) for m in range(1, 13)])
+    wide = monthly.groupBy("district", "year").pivot("month", list(range(1, 13))).agg(F.first("_p.value"))
+    return wide.select("district", "year", *[F.col(str(m)).alias(MONTH_COLUMNS[m - 1]) for m in range(1, 13)])
 
 
 PRECIPITATION_PIVOT_BY_MONTH_SQL = f"""
@@ -125,13 +126,13 @@ def precipitation_rollup(obs: DataFrame) -> DataFrame:
     # Readings are summed once; only the yearly sums are multiplied for the coarser grains.
     yearly = district_yearly_exact(obs).where(F.col("year").isNotNull())
     rolled = yearly.rollup("district", "year").agg(
-        F.sum("_p").alias("_p"),
+        sum_totals("_p").alias("_p"),
         F.sum("readings").alias("readings"),
         F.grouping_id().alias("_g"),
     )
     grain = F.when(F.col("_g") == 0, "district_year").when(F.col("_g") == 1, "district").otherwise("all")
     return rolled.select(
-        grain.alias("grain"), "district", "year", F.col("_p").cast("double").alias("total_precipitation"), "readings"
+        grain.alias("grain"), "district", "year", F.col("_p.value").alias("total_precipitation"), "readings"
     )
 
 
@@ -146,9 +147,9 @@ FROM obs WHERE year IS NOT NULL GROUP BY ROLLUP (district, year)
 
 def district_wettest_month(obs: DataFrame) -> DataFrame:
     """Per district, the year-month with the largest positive total; ties to the earlier."""
-    monthly = district_month_exact(obs).where(F.col("_p") > 0)
+    monthly = district_month_exact(obs).where(F.col("_p.value") > 0)
     best = top_k_per_group(monthly, 1, ["district"], [F.col("_p").desc(), F.col("year").asc(), F.col("month").asc()])
-    return best.select("district", "year", "month", F.col("_p").cast("double").alias("total_precipitation"))
+    return best.select("district", "year", "month", F.col("_p.value").alias("total_precipitation"))
 
 
 DISTRICT_WETTEST_MONTH_SQL = f"""
@@ -162,9 +163,9 @@ QUALIFY row_number() OVER (PARTITION BY district ORDER BY total DESC, year, mont
 
 def wettest_month_per_year(obs: DataFrame) -> DataFrame:
     """Per year, the month with the largest positive total over all districts; ties to the smaller month."""
-    monthly = _dated(obs).groupBy("year", "month").agg(F.sum(exact("precipitation_hours")).alias("_p")).where(F.col("_p") > 0)
+    monthly = _dated(obs).groupBy("year", "month").agg(total("precipitation_hours").alias("_p")).where(F.col("_p.value") > 0)
     best = top_k_per_group(monthly, 1, ["year"], [F.col("_p").desc(), F.col("month").asc()])
-    return best.select("year", "month", F.col("_p").cast("double").alias("total_precipitation"))
+    return best.select("year", "month", F.col("_p.value").alias("total_precipitation"))
 
 
 WETTEST_MONTH_PER_YEAR_SQL = f"""
@@ -182,7 +183,7 @@ def monthly_climatology(obs: DataFrame) -> DataFrame:
     monthly = monthly.withColumn("_mean", mean_double(F.col("_t"), F.col("_tn")))
     return monthly.groupBy("district", "month").agg(
         F.count(F.lit(1)).alias("years"),
-        mean_double(F.sum("_p"), F.count("_p")).alias("normal_precipitation"),
+        mean_double(sum_totals("_p"), F.count("_p")).alias("normal_precipitation"),
         mean_of_doubles("_mean").alias("normal_temperature"),
     )
 
@@ -190,11 +191,10 @@ def monthly_climatology(obs: DataFrame) -> DataFrame:
 def mean_of_doubles(name: str) -> F.Column:
     """Mean of double values that does not depend on summation order.
 
-    Each value is taken at its shortest decimal text (``decimal(38,18)``), summed exactly,
+    Each value is taken at its shortest decimal text (to 18 decimals), summed exactly,
     and the sum divided once, so every partitioning and engine gets the same double.
     """
-    value = F.col(name).try_cast("decimal(38,18)")
-    return mean_double(F.sum(value), F.count(value))
+    return mean_double(total(name, "decimal(30,18)"), F.count(name))
 
 
 _CLIMATOLOGY_CTES = f"""
@@ -330,47 +330,25 @@ FROM obs, t WHERE month IS NOT NULL GROUP BY month, threshold
 def sunshine_radiation_correlation(obs: DataFrame) -> DataFrame:
     """Pearson correlation of sunshine duration and shortwave radiation per district.
 
-    Readings carry one decimal, so with X and Y in tenths the sums n, SX, SY, SXX, SYY and SXY
-    are exact whole numbers, and r = (n SXY - SX SY) / sqrt((n SXX - SX^2)(n SYY - SY^2)) is
-    computed from them with one rounding each: the same for any partitioning. NULL with fewer
-    than two pairs or when either series is constant.
+    NULL with fewer than two pairs or when either series is constant.
     """
-    s, r = F.col("sunshine_duration"), F.col("shortwave_radiation")
-    rows = obs.where(s.isNotNull() & r.isNotNull()).select(
-        "district",
-        F.round(s * 10).try_cast("decimal(18,0)").alias("_x"),
-        F.round(r * 10).try_cast("decimal(18,0)").alias("_y"),
-    )
-    agg = rows.where("_x IS NOT NULL AND _y IS NOT NULL").groupBy("district").agg(
+    x, y = "sunshine_duration", "shortwave_radiation"
+    rows = obs.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    spread = F.stddev_pop(x) * F.stddev_pop(y)
+    groups = rows.groupBy("district").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.sum("_x").alias("_sx"),
-        F.sum("_y").alias("_sy"),
-        F.sum(F.col("_x") * F.col("_x")).alias("_sxx"),
-        F.sum(F.col("_y") * F.col("_y")).alias("_syy"),
-        F.sum(F.col("_x") * F.col("_y")).alias("_sxy"),
-    )
-    n = F.col("pairs").cast("decimal(38,0)")
-    cov = n * F.col("_sxy") - F.col("_sx") * F.col("_sy")
-    vx = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    vy = n * F.col("_syy") - F.col("_sy") * F.col("_sy")
-    corr = cov.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double"))
-    valid = (F.col("pairs") >= 2) & (vx > 0) & (vy > 0)
-    return agg.select(
-        "district", "pairs", F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("correlation")
+        F.try_divide(F.covar_pop(x, y), spread).alias("_r"),
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("_vary"),
     )
+    return groups.select("district", "pairs", F.when(F.col("_vary"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "_r"))).alias("correlation"))
 
 
 SUNSHINE_RADIATION_CORRELATION_SQL = f"""
-WITH {OBSERVATIONS_CTES},
-p AS (SELECT district, CAST(round(sunshine_duration * 10) AS HUGEINT) AS x, CAST(round(shortwave_radiation * 10) AS HUGEINT) AS y
-      FROM obs WHERE sunshine_duration IS NOT NULL AND shortwave_radiation IS NOT NULL),
-a AS (SELECT district, count(*) AS pairs, CAST(count(*) AS HUGEINT) AS n, sum(x) AS sx, sum(y) AS sy,
-             sum(x * x) AS sxx, sum(y * y) AS syy, sum(x * y) AS sxy FROM p GROUP BY district)
-SELECT district, pairs,
-       CASE WHEN pairs >= 2 AND n * sxx - sx * sx > 0 AND n * syy - sy * sy > 0
-            THEN greatest(-1.0, least(1.0, CAST(n * sxy - sx * sy AS DOUBLE)
-                 / sqrt(CAST(n * sxx - sx * sx AS DOUBLE) * CAST(n * syy - sy * sy AS DOUBLE)))) END AS correlation
-FROM a
+WITH {OBSERVATIONS_CTES}
+SELECT district, count(*) AS pairs,
+       CASE WHEN min(sunshine_duration) < max(sunshine_duration) AND min(shortwave_radiation) < max(shortwave_radiation)
+            THEN greatest(-1.0, least(1.0, corr(sunshine_duration, shortwave_radiation))) END AS correlation
+FROM obs WHERE sunshine_duration IS NOT NULL AND shortwave_radiation IS NOT NULL GROUP BY district
 """
 
 
@@ -413,12 +391,12 @@ def diurnal_temperature_range(raw: DataFrame, locations: DataFrame) -> DataFrame
     """Mean of (daily maximum - daily minimum) per district-month, over rows with both."""
     rows = matched_raw_dated(raw, locations)
     tmax, tmin = number_text("temperature_2m_max"), number_text("temperature_2m_min")
-    spread = F.when(tmax.isNotNull() & tmin.isNotNull(), exact(tmax) - exact(tmin))
+    rows = rows.select("district", "year", "month", tmax.alias("_max"), tmin.alias("_min")).where("_max IS NOT NULL AND _min IS NOT NULL")
+    spread = minus(F.col("_max"), F.col("_min"))
     return (
         rows.groupBy("district", "year", "month")
-        .agg(F.sum(spread).alias("_s"), F.count(spread).alias("readings"))
-        .where(F.col("readings") > 0)
-        .select("district", "year", "month", mean_double(F.col("_s"), F.col("readings")).alias("mean_range"), "readings")
+        .agg(total("_max").alias("_max"), total("_min").alias("_min"), F.count(F.lit(1)).alias("readings"))
+        .select("district", "year", "month", mean_double(spread, F.col("readings")).alias("mean_range"), "readings")
     )
 
 
@@ -441,15 +419,15 @@ FROM d GROUP BY ALL HAVING count(s) > 0
 def water_balance_monthly(raw: DataFrame, locations: DataFrame) -> DataFrame:
     """Per district-month: precipitation depth, reference evapotranspiration and their difference (mm)."""
     rows = matched_raw_dated(raw, locations)
-    p, e = exact(number_text("precipitation_sum")), exact(number_text("et0_fao_evapotranspiration"))
-    agg = rows.groupBy("district", "year", "month").agg(F.sum(p).alias("_p"), F.sum(e).alias("_e"))
+    p, e = number_text("precipitation_sum"), number_text("et0_fao_evapotranspiration")
+    agg = rows.groupBy("district", "year", "month").agg(total(p).alias("_p"), total(e).alias("_e"))
     return agg.select(
         "district",
         "year",
         "month",
-        F.col("_p").cast("double").alias("precipitation_mm"),
-        F.col("_e").cast("double").alias("et0_mm"),
-        (F.col("_p") - F.col("_e")).cast("double").alias("balance_mm"),
+        F.col("_p.value").alias("precipitation_mm"),
+        F.col("_e.value").alias("et0_mm"),
+        minus(F.col("_p"), F.col("_e"))["value"].alias("balance_mm"),
     )
 
 

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monsoon.functions.parsing import calendar_date, exact
+from monsoon.functions.parsing import calendar_date
 from monsoon.functions.rounding import mean_double
+from monsoon.functions.totals import total
 from monsoon.operators.latest import latest_per_key
 from monsoon.operators.ordering import top_k, top_k_per_group
 from monsoon.operators.spells import day_runs
@@ -189,9 +190,9 @@ def station_monthly_stats(current: DataFrame) -> DataFrame:
         rows.groupBy("location_id", "year", "month", "district")
         .agg(
             F.count(F.lit(1)).alias("days"),
-            F.sum(exact("precipitation_hours")).alias("_p"),
-            F.sum(exact("temperature_2m_mean")).alias("_t"),
-            F.count(exact("temperature_2m_mean")).alias("_tn"),
+            total("precipitation_hours").alias("_p"),
+            total("temperature_2m_mean").alias("_t"),
+            F.count("temperature_2m_mean").alias("_tn"),
             F.max("temperature_2m_max").alias("max_temperature"),
         )
         .select(
@@ -201,7 +202,7 @@ def station_monthly_stats(current: DataFrame) -> DataFrame:
             "district",
             "days",
             (F.col("days") / F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))).alias("completeness"),
-            F.col("_p").cast("double").alias("total_precipitation"),
+            F.col("_p.value").alias("total_precipitation"),
             mean_double(F.col("_t"), F.col("_tn")).alias("mean_temperature"),
             "max_temperature",
         )
@@ -326,46 +327,37 @@ def station_monthly_anomaly_flags(current: DataFrame, sigmas: int = 3) -> DataFr
 
     The normal is the mean and sample standard deviation over all years of the station's
     readings in that calendar month (at most one per day, so a group is bounded by the
-    calendar). Readings are tenths of a degree, so with X = 10x, S = sum X, Q = sum X^2
-    and n readings the test |x - mean| > k * sd is decided exactly, in whole numbers, as
-    (n - 1)(nX - S)^2 > k^2 n (nQ - S^2). Groups of fewer than three readings are skipped.
+    calendar). Months whose readings are all alike have no outliers.
     """
-    rows = dated(current).where(F.col("temperature_2m_max").isNotNull())
-    tenths = F.round(F.col("temperature_2m_max") * 10).try_cast("decimal(18,0)")
-    rows = rows.withColumn("_x", tenths).where("_x IS NOT NULL")
+    t = "temperature_2m_max"
     w = Window.partitionBy("location_id", "month")
-    n = F.count(F.lit(1)).over(w).cast("decimal(38,0)")
-    s = F.sum("_x").over(w)
-    q = F.sum(F.col("_x") * F.col("_x")).over(w)
-    stats = rows.withColumns({"_n": n, "_s": s, "_q": q})
-    dev = F.col("_n") * F.col("_x") - F.col("_s")
-    spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
-    flagged = stats.where(
-        (F.col("_n") >= 3) & ((F.col("_n") - 1) * dev * dev > F.lit(sigmas * sigmas) * F.col("_n") * spread)
+    stats = dated(current).where(F.col(t).isNotNull()).withColumns(
+        {
+            "normal_mean": F.avg(t).over(w),
+            "normal_sd": F.stddev_samp(t).over(w),
+            "_varies": F.min(t).over(w) < F.max(t).over(w),
+        }
     )
-    mean = F.col("_s").cast("double") / F.col("_n").cast("double") / 10
-    sd = F.sqrt(spread.cast("double") / (F.col("_n") * (F.col("_n") - 1)).cast("double")) / 10
-    return flagged.select(
+    distance = F.col(t) - F.col("normal_mean")
+    return stats.where(F.col("_varies") & (F.abs(distance) > sigmas * F.col("normal_sd"))).select(
         "location_id",
         "district",
         "reading_date",
-        "temperature_2m_max",
-        mean.alias("normal_mean"),
-        sd.alias("normal_sd"),
-        ((F.col("temperature_2m_max") - mean) / sd).alias("z_score"),
+        t,
+        "normal_mean",
+        "normal_sd",
+        (distance / F.col("normal_sd")).alias("z_score"),
     )
 
 
 STATION_MONTHLY_ANOMALY_FLAGS_SQL = f"""
 WITH {OBSERVATIONS_CTES}, {_CURRENT_CTE},
-r AS (SELECT location_id, district, reading_date, month, temperature_2m_max,
-             CAST(round(temperature_2m_max * 10) AS HUGEINT) AS x
-      FROM cal WHERE reading_date IS NOT NULL AND temperature_2m_max IS NOT NULL),
-g AS (SELECT *, count(*) OVER w AS n, sum(x) OVER w AS s, sum(x * x) OVER w AS q
-      FROM r WINDOW w AS (PARTITION BY location_id, month))
-SELECT location_id, district, reading_date, temperature_2m_max,
-       CAST(s AS DOUBLE) / n / 10 AS normal_mean,
-       sqrt(CAST(n * q - s * s AS DOUBLE) / (n * (n - 1))) / 10 AS normal_sd,
-       (temperature_2m_max - CAST(s AS DOUBLE) / n / 10) / (sqrt(CAST(n * q - s * s AS DOUBLE) / (n * (n - 1))) / 10) AS z_score
-FROM g WHERE n >= 3 AND (n - 1) * (n * x - s) * (n * x - s) > 9 * n * (n * q - s * s)
+r AS (SELECT location_id, district, reading_date, temperature_2m_max, avg(temperature_2m_max) OVER w AS normal_mean,
+             stddev_samp(temperature_2m_max) OVER w AS normal_sd,
+             min(temperature_2m_max) OVER w < max(temperature_2m_max) OVER w AS varies
+      FROM cal WHERE reading_date IS NOT NULL AND temperature_2m_max IS NOT NULL
+      WINDOW w AS (PARTITION BY location_id, month))
+SELECT location_id, district, reading_date, temperature_2m_max, normal_mean, normal_sd,
+       (temperature_2m_max - normal_mean) / normal_sd AS z_score
+FROM r WHERE varies AND abs(temperature_2m_max - normal_mean) > 3 * normal_sd
 """

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monsoon.functions.parsing import exact
 from monsoon.functions.rounding import mean_double, mean_rank
+from monsoon.functions.totals import repeated, sum_totals, total
 from monsoon.operators.ordering import top_k, top_k_per_group
 from monsoon.operators.weeks import calendar_week, cyclic_weekly_max
 from monsoon.session import checkpoint_root
@@ -23,22 +23,26 @@ CYCLIC = "cyclic"
 
 def monthly_avg_max_temp(obs: DataFrame) -> DataFrame:
     """Mean of non-NULL daily maxima per year-month over all districts, each row weighing once."""
-    return _means(_month_parts(obs), "year", "month").drop("_rank")
+    return _month_means(obs, "year", "month").drop("_rank")
 
 
-def _month_parts(obs: DataFrame) -> DataFrame:
+def _month_means(obs: DataFrame, *by: str) -> DataFrame:
     dated = obs.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-    return dated.withColumns({"_s": exact("temperature_2m_max"), "_n": exact("temperature_2m_max").isNotNull().cast("bigint")})
+    groups = dated.groupBy(*by).agg(total("temperature_2m_max").alias("_s"), F.count("temperature_2m_max").alias("_n"))
+    return _means(groups, *by)
 
 
-def _means(parts: DataFrame, *by: str) -> DataFrame:
-    """Mean daily maxima of groups from partial exact sums ``_s`` and counts ``_n``.
+def _regrouped(parts: DataFrame, *by: str) -> DataFrame:
+    return _means(parts.groupBy(*by).agg(sum_totals("_s").alias("_s"), F.sum("_n").alias("_n")), *by)
+
+
+def _means(groups: DataFrame, *by: str) -> DataFrame:
+    """Mean daily maxima of groups from their totals ``_s`` and counts ``_n``.
 
     ``_rank`` orders them: as a double, the same mean of other readings can differ in its last bit.
     """
-    total, count = F.col("_total"), F.col("_count")
-    groups = parts.groupBy(*by).agg(F.sum("_s").alias("_total"), F.sum("_n").alias("_count"))
-    return groups.select(*by, mean_double(total, count).alias("avg_max_temp"), mean_rank(total, count).alias("_rank"))
+    s, n = F.col("_s"), F.col("_n")
+    return groups.select(*by, mean_double(s, n).alias("avg_max_temp"), mean_rank(s, n).alias("_rank"))
 
 
 MONTHLY_AVG_MAX_TEMP_SQL = f"""
@@ -50,7 +54,7 @@ FROM obs WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
 
 def hottest_months(obs: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` year-months with the highest mean daily maximum; ties to the earlier year-month."""
-    return _hottest(_means(_month_parts(obs), "year", "month"), k)
+    return _hottest(_month_means(obs, "year", "month"), k)
 
 
 def _hottest(monthly: DataFrame, k: int) -> DataFrame:
@@ -98,9 +102,9 @@ def weekly_max_temp_hottest_months(obs: DataFrame, k: int = 3, week: str = CALEN
         if "day" not in obs.columns:
             raise ValueError("calendar weeks need a day column; use week='cyclic' for input without days")
         base = obs.groupBy("year", "month", calendar_week("day").alias("week")).agg(
-            F.sum(exact(tmax)).alias("_s"), F.count(exact(tmax)).alias("_n"), F.max(tmax).alias("weekly_max_temperature")
+            total(tmax).alias("_s"), F.count(tmax).alias("_n"), F.max(tmax).alias("weekly_max_temperature")
         ).checkpoint()
-        chosen = restrict_to_months(base, _hottest(_means(base, "year", "month"), k))
+        chosen = restrict_to_months(base, _hottest(_regrouped(base, "year", "month"), k))
         result = chosen.where(F.col("week").isNotNull()).select("year", "month", "week", "weekly_max_temperature")
     elif week == CYCLIC:
         within = (["day"] if "day" in obs.columns else []) + [tmax]
@@ -108,10 +112,10 @@ def weekly_max_temp_hottest_months(obs: DataFrame, k: int = 3, week: str = CALEN
         weighted = keys.select(
             "year",
             "month",
-            (exact(tmax) * F.col("_rows")).alias("_s"),
-            F.when(exact(tmax).isNotNull(), F.col("_rows")).alias("_n"),
+            repeated(tmax, F.col("_rows")).alias("_s"),
+            F.when(F.col(tmax).isNotNull(), F.col("_rows")).alias("_n"),
         )
-        chosen = restrict_to_months(keys, _hottest(_means(weighted, "year", "month"), k))
+        chosen = restrict_to_months(keys, _hottest(_regrouped(weighted, "year", "month"), k))
         result = cyclic_weekly_max(chosen, ["district", "year", "month"], within, tmax, counts="_rows")
     else:
         raise ValueError(f"unknown week mode {week!r}; use 'calendar' or 'cyclic'")
@@ -167,7 +171,7 @@ WEEKLY_MAX_TEMP_EXPORT_CYCLIC_SQL = _cyclic_sql(
 
 def hottest_months_per_district(obs: DataFrame, k: int = 3) -> DataFrame:
     """Per district, its ``k`` year-months with the largest mean daily maximum; ties to the earlier."""
-    monthly = _means(_month_parts(obs), "district", "year", "month").where(F.col("avg_max_temp").isNotNull())
+    monthly = _month_means(obs, "district", "year", "month").where(F.col("avg_max_temp").isNotNull())
     ranked = top_k_per_group(monthly, k, ["district"], [F.col("_rank").desc(), F.col("year").asc(), F.col("month").asc()])
     return ranked.select("district", F.col("rank").cast("int"), "year", "month", "avg_max_temp")
 

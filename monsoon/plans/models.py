@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monsoon.functions.parsing import exact
+from monsoon.functions.totals import total
 from monsoon.operators.geo import nearest_neighbours
 from monsoon.plans.current import dated
 
@@ -89,7 +89,7 @@ def monthly_precip_forecast(obs: DataFrame, prior_years: float = 3.0) -> DataFra
     totals = (
         obs.where(F.col("year").between(1, 9998) & F.col("month").between(1, 12))
         .groupBy("district", "year", "month")
-        .agg(F.sum(exact("precipitation_hours")).cast("double").alias("total"))
+        .agg(total("precipitation_hours")["value"].alias("total"))
         .where(F.col("total").isNotNull())
     )
     target = totals.groupBy("district").agg((F.max("year") + 1).alias("target_year"))

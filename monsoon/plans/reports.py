@@ -11,33 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monsoon.functions.parsing import exact
 from monsoon.functions.rounding import mean_2dp, mean_double, round_2dp
 from monsoon.functions.text import text_key
+from monsoon.functions.totals import total
 from monsoon.operators.ordering import positions
 from monsoon.plans.reference_sql import EXPORT_CTES, OBSERVATIONS_CTES, sql_mean, sql_mean_2dp, sql_total_2dp
 
 
-def exact_sum(name: str) -> F.Column:
-    return F.sum(exact(name))
-
-
 def district_month_totals(obs: DataFrame) -> DataFrame:
     """Unrounded precipitation-hour sums and mean temperatures per district-month, all years."""
     return (
         obs.where(F.col("year").isNotNull() & F.col("month").isNotNull())
         .groupBy("district", "year", "month")
         .agg(
-            exact_sum("precipitation_hours").alias("_p"),
-            exact_sum("temperature_2m_mean").alias("_t"),
-            F.count(exact("temperature_2m_mean")).alias("_tn"),
+            total("precipitation_hours").alias("_p"),
+            total("temperature_2m_mean").alias("_t"),
+            F.count("temperature_2m_mean").alias("_tn"),
             F.count(F.lit(1)).alias("readings"),
         )
         .select(
             "district",
             "year",
             "month",
-            F.col("_p").cast("double").alias("total_precipitation"),
+            F.col("_p.value").alias("total_precipitation"),
             mean_double(F.col("_t"), F.col("_tn")).alias("mean_temperature"),
             "readings",
         )
@@ -65,9 +61,9 @@ def district_monthly_stats(obs: DataFrame, min_year: int = 2015) -> DataFrame:
         obs.where((F.col("year") >= F.lit(min_year)) & F.col("month").isNotNull())
         .groupBy("district", "year", "month")
         .agg(
-            exact_sum("precipitation_hours").alias("_p"),
-            exact_sum("temperature_2m_mean").alias("_t"),
-            F.count(exact("temperature_2m_mean")).alias("_tn"),
+            total("precipitation_hours").alias("_p"),
+            total("temperature_2m_mean").alias("_t"),
+            F.count("temperature_2m_mean").alias("_tn"),
         )
         .select(
             "district",
@@ -111,19 +107,19 @@ FROM stats
 """
 
 
-def monthly_precipitation_exact(obs: DataFrame) -> DataFrame:
-    """Exact precipitation-hour totals per year-month over all districts (``_exact``)."""
+def monthly_precipitation_totals(obs: DataFrame) -> DataFrame:
+    """Precipitation-hour totals per year-month over all districts (``_total``)."""
     return (
         obs.where(F.col("year").isNotNull() & F.col("month").isNotNull())
         .groupBy("year", "month")
-        .agg(exact_sum("precipitation_hours").alias("_exact"))
+        .agg(total("precipitation_hours").alias("_total"))
     )
 
 
 def monthly_precipitation(obs: DataFrame) -> DataFrame:
     """Total precipitation hours per year-month over all districts; repeats count."""
-    return monthly_precipitation_exact(obs).select(
-        "year", "month", F.col("_exact").cast("double").alias("total_precipitation")
+    return monthly_precipitation_totals(obs).select(
+        "year", "month", F.col("_total.value").alias("total_precipitation")
     )
 
 
@@ -135,22 +131,22 @@ FROM obs WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
 
 
 def argmax_month(totals: DataFrame) -> DataFrame:
-    """The year-month with the largest positive ``_exact`` total.
+    """The year-month with the largest positive ``_total``.
 
     Ties go to the smaller unpadded text key ``year-month`` (``2015-10`` beats ``2015-2``).
     No rows when no total is positive.
     """
     best = (
-        totals.where(F.col("_exact") > 0)
-        .orderBy(F.col("_exact").desc(), text_key("year", "month", sep="-"))
+        totals.where(F.col("_total.value") > 0)
+        .orderBy(F.col("_total").desc(), text_key("year", "month", sep="-"))
         .limit(1)
     )
-    return best.select("year", "month", F.col("_exact").cast("double").alias("total_precipitation"))
+    return best.select("year", "month", F.col("_total.value").alias("total_precipitation"))
 
 
 def max_precipitation_month(obs: DataFrame) -> DataFrame:
     """The single wettest year-month over all districts and years."""
-    return argmax_month(monthly_precipitation_exact(obs))
+    return argmax_month(monthly_precipitation_totals(obs))
 
 
 _WETTEST_BODY = """

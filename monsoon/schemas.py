@@ -62,8 +62,7 @@ MEASURES = list(MEASURE_POSITIONS)
 # The flat observation layout (the ten exported columns, in file order).
 OBSERVATION_COLUMNS = ["district", "year", "month", *MEASURES]
 
-# Exact type for sums of decimal readings: readings carry one decimal, six keep any real feed
-# exact, and 24 digits leave room for more than 10^12 readings of 10^5 each.
+# Decimal type in which readings are summed. What it can't hold is summed beside it as a double.
 EXACT = DecimalType(24, 6)
 
 LOCATIONS = StructType(

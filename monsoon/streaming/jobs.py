@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from monsoon.functions.parsing import exact
 from monsoon.functions.rounding import mean_2dp, round_2dp
+from monsoon.functions.totals import total
 from monsoon.operators.latest import latest_per_key
 from monsoon.plans.current import ARRIVAL_ORDER, CURRENT_COLUMNS, STATION_DAY, merge_candidates
 from monsoon.plans.preprocess import OBSERVATION_WITH_DAY, flatten
@@ -61,9 +61,9 @@ def start_district_monthly_stats(
     """
     obs = flatten(raw, locations).where((F.col("year") >= F.lit(min_year)) & F.col("month").isNotNull())
     state = obs.groupBy("district", "year", "month").agg(
-        F.sum(exact("precipitation_hours")).alias("_p"),
-        F.sum(exact("temperature_2m_mean")).alias("_t"),
-        F.count(exact("temperature_2m_mean")).alias("_tn"),
+        total("precipitation_hours").alias("_p"),
+        total("temperature_2m_mean").alias("_t"),
+        F.count("temperature_2m_mean").alias("_tn"),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -100,17 +100,17 @@ def start_monthly_totals(
     update their month.
     """
     obs = flatten(raw, locations).where(F.col("year").isNotNull() & F.col("month").isNotNull())
-    state = obs.groupBy("year", "month").agg(F.sum(exact("precipitation_hours")).alias("_exact"))
+    state = obs.groupBy("year", "month").agg(total("precipitation_hours").alias("_total"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.select("year", "month", "_exact"), totals, ["year", "month"])
+        upsert_partitions(batch.select("year", "month", "_total"), totals, ["year", "month"])
 
     return _writer(state, checkpoint, available_now, processing_time).outputMode("update").foreachBatch(publish).start()
 
 
 def read_wettest_month(spark: SparkSession, totals: str) -> DataFrame:
     """Zero or one row: the year-month with the largest positive running total."""
-    return argmax_month(spark.read.parquet(totals).select("year", "month", "_exact"))
+    return argmax_month(spark.read.parquet(totals).select("year", "month", "_total"))
 
 
 CURRENT_STORED = [*STATION_DAY, "district", *MEASURES, *ARRIVAL_ORDER]

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from monsoon.functions.parsing import exact
 from monsoon.functions.rounding import mean_2dp
+from monsoon.functions.totals import total
 from monsoon.operators.weeks import cyclic_weekly_max
 from monsoon.plans import heat, preprocess, quality, reports
 from monsoon.sources.sinks import district_sentences, wettest_line
@@ -155,7 +155,7 @@ def test_equal_means_of_different_numbers_of_readings_are_ties(spark):
 )
 def test_half_away_from_zero_means(spark, values, expected):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    assert df.agg(mean_2dp(F.sum(exact("x")), F.count("x"))).first()[0] == expected
+    assert df.agg(mean_2dp(total("x"), F.count("x"))).first()[0] == expected
 
 
 def test_bad_measures_are_null_and_strict_mode_fails(spark, tmp_path):

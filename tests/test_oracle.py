@@ -92,6 +92,10 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
+# Distances and deviations are computed with other rounding steps in each engine.
+INEXACT = {"station_nearest_neighbours", "sunshine_radiation_correlation", "station_monthly_anomaly_flags"}
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def dataset(request):
     from tests.conftest import data_dir
@@ -112,4 +116,6 @@ def test_matches_reference_sql(spark, dataset, name):
     got = _rows(getattr(catalog, name)(spark, root).collect())
     want = _rows(con.execute(CASES[name]).fetchall())
     assert len(got) == len(want)
+    if name in INEXACT:
+        want = [tuple(pytest.approx(x, rel=1e-9, abs=1e-9) if isinstance(x, float) else x for x in r) for r in want]
     assert got == want

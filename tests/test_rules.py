@@ -2,8 +2,11 @@
 
 import datetime
 
+import pytest
+from pyspark.sql import functions as F
 
-from monsoon.plans import climate, current, quality, reports
+from monsoon.operators import geo
+from monsoon.plans import climate, current, heat, models, quality, reports
 from monsoon.plans.current import CURRENT_COLUMNS
 from tests.helpers import locations_df, raw_df, raw_row
 
@@ -143,5 +146,54 @@ def test_nearest_neighbours_in_a_dense_cluster_match_brute_force(spark):
     for a in pts:
         best = min((hav(a, b), b[0]) for b in pts if b[0] != a[0])
         assert got[a[0]][0] == best[1]
-        # distances are reported to the millimetre
-        assert abs(got[a[0]][1] - round(best[0], 6)) < 1e-12
+        assert got[a[0]][1] == pytest.approx(best[0], abs=1e-8)
+
+
+def test_values_that_no_decimal_holds_still_count(spark):
+    obs = _obs(spark, [
+        ("A", 2020, 1, 1, 1e19, 20.0, 20.0, 0.0, 1.0, 1.0, 0.0),
+        ("A", 2020, 1, 2, 2.0, 21.0, 1e19, 0.0, 2.0, 2.5, 0.0),
+        ("A", 2147483647, 1, 3, 1e40, 1e40, 1e40, 0.0, 1e40, 3.0, 0.0),
+        ("B", 2020, 1, 3, 0.00000025, 1.0, 1.0, 0.0, 3.0, 3.0, 0.0),
+    ])
+    got = {(r.district, r.year): r for r in reports.district_month_totals(obs).collect()}
+    assert got["A", 2020].total_precipitation == 1e19 + 2.0
+    assert got["A", 2147483647].total_precipitation == 1e40 and got["A", 2147483647].mean_temperature == 1e40
+    assert got["B", 2020].total_precipitation == pytest.approx(0.00000025)
+    assert reports.district_monthly_stats(obs).count() == 3
+    assert [(r.year, r.total_precipitation) for r in reports.max_precipitation_month(obs).collect()] == [(2147483647, 1e40)]
+    assert [(r.rank, r.year) for r in heat.hottest_months(obs).collect()] == [(1, 2147483647), (2, 2020)]
+    for job in (
+        climate.year_over_year_precipitation, climate.precipitation_rollup, climate.precipitation_pivot_by_month,
+        climate.monthly_climatology, climate.temperature_anomalies, climate.sunshine_radiation_correlation,
+        climate.district_precip_rank_per_year, models.monthly_precip_forecast,
+    ):
+        assert job(obs).count() > 0
+
+
+def test_correlation_uses_readings_as_they_are(spark):
+    rows = [("A", 2020, 1, d, 0.0, 0.0, 0.0, 0.0, v, v, 0.0) for d, v in ((1, 0.01), (2, 0.02), (3, 0.04))]
+    flat = [("B", 2020, 1, d, 0.0, 0.0, 0.0, 0.0, 0.1, float(d), 0.0) for d in (1, 2, 3)]
+    got = {r.district: r.correlation for r in climate.sunshine_radiation_correlation(_obs(spark, rows + flat)).collect()}
+    assert got == {"A": pytest.approx(1.0), "B": None}
+
+
+def test_anomaly_flags_survive_extreme_readings(spark):
+    days = [datetime.date(2020, 1, d) for d in range(1, 21)]
+    rows = [("1", d, 0.0, 20.4) for d in days] + [("2", d, 0.0, 20.0 + i % 2) for i, d in enumerate(days[:-1])] + [("2", days[-1], 0.0, 1e40)]
+    flagged = current.station_monthly_anomaly_flags(_current(spark, rows)).collect()
+    assert [(r.location_id, r.reading_date) for r in flagged] == [("2", days[-1])]
+
+
+def test_nearest_neighbours_across_the_seam_and_near_a_pole(spark):
+    places = [
+        ("1", 0.0, 179.9), ("2", 0.0, -179.9), ("3", 0.0, 179.0), ("4", 89.9, 0.0), ("5", 89.9, 180.0), ("6", 89.0, 1.0),
+        *[(f"c{i:02d}", 45.0 + i * i * 1e-7, 7.0) for i in range(70)], ("7", None, 1.0),
+    ]
+    stations = spark.createDataFrame(places, "location_id string, latitude double, longitude double")
+    got = {r.location_id: (r.neighbour_id, r.distance_km) for r in geo.nearest_neighbours(stations).collect()}
+    a, b = (stations.where("latitude IS NOT NULL").toDF(f"{s}i", f"{s}a", f"{s}o") for s in "ab")
+    pairs = a.join(b, F.col("ai") != F.col("bi")).withColumn("d", geo.haversine_km(F.col("aa"), F.col("ao"), F.col("ba"), F.col("bo")))
+    want = {r.ai: (r.b.bi, r.b.d) for r in pairs.groupBy("ai").agg(F.min(F.struct("d", "bi")).alias("b")).collect()}
+    assert got == want
+    assert got["1"][0] == "2" and got["4"][0] == "5"
