@@ -60,6 +60,12 @@ def flatten(raw: DataFrame, locations: DataFrame, keep: list[str] | None = None,
     return obs
 
 
+def station_readings(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed readings by station id, not yet matched to the register; ``keep`` names raw columns to add."""
+    dated = with_date_parts(raw)
+    return dated.select("location_id", "year", "month", "day", *select_measures(dated), *(keep or []))
+
+
 def preprocess_weather(raw: DataFrame, locations: DataFrame) -> DataFrame:
     """Typed observations: district, year, month, day and the seven measures.
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monsoon.functions.rounding import mean_2dp, round_2dp
-from monsoon.functions.totals import total
+from monsoon.functions.totals import sum_totals, total
 from monsoon.operators.latest import latest_per_key
-from monsoon.plans.current import ARRIVAL_ORDER, CURRENT_COLUMNS, STATION_DAY, merge_candidates
-from monsoon.plans.preprocess import OBSERVATION_WITH_DAY, flatten
+from monsoon.operators.lookup import attach_district
+from monsoon.plans.current import ARRIVAL_ORDER, CURRENT_COLUMNS, STATION_DAY
+from monsoon.plans.preprocess import OBSERVATION_WITH_DAY, flatten, station_readings
 from monsoon.plans.reports import argmax_month
 from monsoon.schemas import MEASURES
-from monsoon.streaming.upsert import upsert_partitions
+from monsoon.streaming.changes import append_changes, newest
 
 INGEST_COLUMNS = [*OBSERVATION_WITH_DAY, "source_file", "line_no", "batch_id"]
 
@@ -45,98 +46,71 @@ def start_ingest(
     ).outputMode("append").start()
 
 
-def start_district_monthly_stats(
+STATION_MONTH = ["location_id", "year", "month"]
+VERSION = ["version"]
+
+
+def start_station_month_totals(
     raw: DataFrame,
-    locations: DataFrame,
-    result: str,
+    totals: str,
     checkpoint: str,
-    min_year: int = 2015,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep the district-month report at ``result`` current as raw files land.
+    """Keep running totals per station and month at ``totals`` as raw files land.
 
-    State per district-month holds exact sums and counts; each micro-batch upserts the rows
-    of the months it changed, however old the readings are.
+    Each micro-batch appends the new totals of the months it changed, however old the readings
+    are, numbered by the batch. Stations are named only on reading, so both reports below always
+    follow the register as it then is. ``totals`` and ``checkpoint`` belong together.
     """
-    obs = flatten(raw, locations).where((F.col("year") >= F.lit(min_year)) & F.col("month").isNotNull())
-    state = obs.groupBy("district", "year", "month").agg(
+    readings = station_readings(raw).where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    state = readings.groupBy(*STATION_MONTH).agg(
         total("precipitation_hours").alias("_p"),
         total("temperature_2m_mean").alias("_t"),
         F.count("temperature_2m_mean").alias("_tn"),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "district",
-            "year",
-            "month",
-            round_2dp(F.col("_p")).alias("total_precipitation"),
-            mean_2dp(F.col("_t"), F.col("_tn")).alias("mean_temperature"),
-        )
-        upsert_partitions(rows, result, ["district", "year", "month"])
+        append_changes(batch.withColumn("version", F.lit(batch_id).cast("bigint")), totals)
 
     return _writer(state, checkpoint, available_now, processing_time).outputMode("update").foreachBatch(publish).start()
 
 
-def read_district_monthly_stats(spark: SparkSession, result: str) -> DataFrame:
-    """The streamed report table, ordered like the batch report."""
-    return spark.read.parquet(result).select(
-        "district", "year", "month", "total_precipitation", "mean_temperature"
+def read_district_monthly_stats(spark: SparkSession, totals: str, locations: DataFrame, min_year: int = 2015) -> DataFrame:
+    """The district-month report from the running totals, equal to the batch report."""
+    stations = attach_district(newest(spark, totals, STATION_MONTH, VERSION).where(F.col("year") >= min_year), locations)
+    months = stations.groupBy("district", "year", "month").agg(
+        sum_totals("_p").alias("_p"), sum_totals("_t").alias("_t"), F.sum("_tn").alias("_tn")
+    )
+    return months.select(
+        "district",
+        "year",
+        "month",
+        round_2dp(F.col("_p")).alias("total_precipitation"),
+        mean_2dp(F.col("_t"), F.col("_tn")).alias("mean_temperature"),
     ).orderBy("district", "year", "month")
 
 
-def start_monthly_totals(
-    raw: DataFrame,
-    locations: DataFrame,
-    totals: str,
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Keep running exact precipitation totals per year-month at ``totals``.
-
-    The wettest month is read from this table (``read_wettest_month``); late readings still
-    update their month.
-    """
-    obs = flatten(raw, locations).where(F.col("year").isNotNull() & F.col("month").isNotNull())
-    state = obs.groupBy("year", "month").agg(total("precipitation_hours").alias("_total"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.select("year", "month", "_total"), totals, ["year", "month"])
-
-    return _writer(state, checkpoint, available_now, processing_time).outputMode("update").foreachBatch(publish).start()
-
-
-def read_wettest_month(spark: SparkSession, totals: str) -> DataFrame:
+def read_wettest_month(spark: SparkSession, totals: str, locations: DataFrame) -> DataFrame:
     """Zero or one row: the year-month with the largest positive running total."""
-    return argmax_month(spark.read.parquet(totals).select("year", "month", "_total"))
-
-
-CURRENT_STORED = [*STATION_DAY, "district", *MEASURES, *ARRIVAL_ORDER]
+    stations = attach_district(newest(spark, totals, STATION_MONTH, VERSION), locations)
+    return argmax_month(stations.groupBy("year", "month").agg(sum_totals("_p").alias("_total")))
 
 
-def merge_latest(rows: DataFrame) -> DataFrame:
-    """The winning row per station-day among stored and newly landed rows."""
-    payload = [c for c in CURRENT_STORED if c not in STATION_DAY]
-    return latest_per_key(rows, STATION_DAY, ARRIVAL_ORDER, payload).select(*CURRENT_STORED)
+def merge_landed(raw_batch: DataFrame, current: str) -> None:
+    """Add one landed batch of raw rows to the current-readings table at ``current``.
 
-
-def merge_landed(raw_batch: DataFrame, locations: DataFrame, current: str) -> None:
-    """Merge one landed batch of raw rows into the current-readings table at ``current``.
-
-    New station-days are inserted; a stored reading is replaced only by a later arrival.
-    The table is partitioned by year and month, and only the months a batch touches are
-    rewritten (a daily file touches one or two). Applying the same file twice, or files in
-    any order, leaves the same table.
+    Only each station-day's latest reading in the batch is appended. Which reading is current is
+    decided by its arrival, so applying the same file twice, or files in any order, makes no
+    difference.
     """
-    candidates = merge_candidates(raw_batch, locations).select(*CURRENT_STORED)
-    upsert_partitions(merge_latest(candidates), current, STATION_DAY, merge=merge_latest, partition=["year", "month"])
+    rows = station_readings(raw_batch, keep=ARRIVAL_ORDER)
+    rows = rows.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
+    append_changes(latest_per_key(rows, STATION_DAY, ARRIVAL_ORDER, [*MEASURES, *ARRIVAL_ORDER]), current)
 
 
 def start_merge(
     raw: DataFrame,
-    locations: DataFrame,
     current: str,
     checkpoint: str,
     available_now: bool = True,
@@ -145,11 +119,11 @@ def start_merge(
     """Merge every newly landed file into the current-readings table as it lands."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_landed(batch, locations, current)
+        merge_landed(batch, current)
 
     return _writer(raw, checkpoint, available_now, processing_time).foreachBatch(apply).start()
 
 
-def read_current(spark: SparkSession, current: str) -> DataFrame:
-    """The current-readings table in the batch job's columns."""
-    return spark.read.parquet(current).select(*CURRENT_COLUMNS)
+def read_current(spark: SparkSession, current: str, locations: DataFrame) -> DataFrame:
+    """The current readings in the batch job's columns, with each station's present district."""
+    return attach_district(newest(spark, current, STATION_DAY, ARRIVAL_ORDER), locations).select(*CURRENT_COLUMNS)
