@@ -361,3 +361,21 @@ def station_monthly_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     from monsoon.plans import current
 
     return current.station_monthly_anomaly_flags(_current(spark, root))
+
+
+def district_dry_season_onset(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.district_dry_season_onset(_current(spark, root))
+
+
+def station_sensor_drift(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.station_sensor_drift(_current(spark, root), station_nearest_neighbours(spark, root))
+
+
+def reading_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import current
+
+    return current.reading_revision_history(tables.weather_raw(spark, root), tables.locations(spark, root))

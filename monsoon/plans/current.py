@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from monsoon.functions.parsing import calendar_date
 from monsoon.functions.rounding import mean_double
-from monsoon.functions.totals import total
+from monsoon.functions.totals import minus, total
 from monsoon.operators.latest import latest_per_key
 from monsoon.operators.ordering import top_k, top_k_per_group
 from monsoon.operators.spells import day_runs
@@ -361,3 +361,82 @@ SELECT location_id, district, reading_date, temperature_2m_max, normal_mean, nor
        (temperature_2m_max - normal_mean) / normal_sd AS z_score
 FROM r WHERE varies AND abs(temperature_2m_max - normal_mean) > 3 * normal_sd
 """
+
+
+def district_dry_season_onset(current: DataFrame, min_days: int = 14) -> DataFrame:
+    """Per district and year, the first day of the earliest run of at least ``min_days`` dry days.
+
+    A day is dry for a district if every current reading of its stations that day has zero
+    precipitation hours; a day without readings, or with a missing value, ends a run. A run counts
+    for the year it begins in. Years without one have a NULL ``onset_date``.
+    """
+    wet = F.coalesce(F.col("precipitation_hours") != 0, F.lit(True))
+    days = dated(current).groupBy("district", "reading_date").agg(F.max(wet).alias("_wet"))
+    runs = day_runs(days, "district", "reading_date", ~F.col("_wet")).where(F.col("days") >= min_days)
+    onsets = runs.groupBy("district", F.year("start_date").alias("year")).agg(F.min("start_date").alias("onset_date"))
+    years = days.select("district", F.year("reading_date").alias("year")).distinct()
+    on = F.col("y.district").eqNullSafe(F.col("o.district")) & (F.col("y.year") == F.col("o.year"))
+    return years.alias("y").join(onsets.alias("o"), on, "left").select("y.district", "y.year", "onset_date")
+
+
+DISTRICT_DRY_SEASON_ONSET_SQL = f"""
+WITH {OBSERVATIONS_CTES}, {_CURRENT_CTE},
+d AS (SELECT district, reading_date, bool_and(coalesce(precipitation_hours = 0, false)) AS dry
+      FROM cal WHERE reading_date IS NOT NULL GROUP BY ALL),
+r AS (SELECT district, reading_date, date_diff('day', DATE '1970-01-01', reading_date)
+             - row_number() OVER (PARTITION BY district ORDER BY reading_date) AS run FROM d WHERE dry),
+s AS (SELECT district, min(reading_date) AS start FROM r GROUP BY district, run HAVING count(*) >= 14)
+SELECT d.district, CAST(year(reading_date) AS INTEGER) AS year, min(s.start) AS onset_date
+FROM d LEFT JOIN s ON d.district IS NOT DISTINCT FROM s.district AND year(s.start) = year(reading_date) GROUP BY ALL
+"""
+
+
+def station_sensor_drift(current: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Per station, its nearest neighbour and year: the mean difference of their daily maxima on common days.
+
+    A difference that grows over the years points to a drifting sensor. Means come from exact
+    totals, so differences that cancel out give 0.
+    """
+    days = dated(current).where(F.col("temperature_2m_max").isNotNull())
+    own = days.select("location_id", "reading_date", F.col("temperature_2m_max").alias("_own"))
+    other = own.toDF("neighbour_id", "reading_date", "_other")
+    pairs = own.join(neighbours.select("location_id", "neighbour_id"), "location_id").join(other, ["neighbour_id", "reading_date"])
+    yearly = pairs.groupBy("location_id", "neighbour_id", F.year("reading_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("common_days"), total("_own").alias("_own"), total("_other").alias("_other")
+    )
+    difference = mean_double(minus(F.col("_own"), F.col("_other")), F.col("common_days"))
+    return yearly.select("location_id", "neighbour_id", "year", "common_days", difference.alias("mean_difference"))
+
+
+def reading_revision_history(raw: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every version of each station-day's reading, with the period in which it was current.
+
+    Deliveries are taken by arrival; of several that arrived together, the one that wins as current
+    reading counts. A delivery opens a new version if any measure differs from the one before, so a
+    return to older values is a version too. ``valid_to`` is NULL for the version that still holds.
+    """
+    arrivals = latest_per_key(merge_candidates(raw, locations), [*STATION_DAY, "arrived_at"], ARRIVAL_ORDER, MEASURES)
+    w = Window.partitionBy(*STATION_DAY).orderBy("arrived_at")
+    measures = F.struct(*MEASURES)
+    changed = arrivals.withColumn("_new", (F.row_number().over(w) == 1) | ~measures.eqNullSafe(F.lag(measures).over(w)))
+    return changed.where("_new").select(
+        *STATION_DAY,
+        F.row_number().over(w).alias("version"),
+        F.col("arrived_at").alias("valid_from"),
+        F.lead("arrived_at").over(w).alias("valid_to"),
+        *MEASURES,
+    )
+
+
+READING_REVISION_HISTORY_SQL = f"""
+WITH {OBSERVATIONS_CTES},
+a AS (SELECT * FROM obs WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY location_id, year, month, day, arrived_at
+                                 ORDER BY batch_id DESC, line_no DESC, source_file DESC) = 1),
+c AS (SELECT *, row({", ".join(MEASURES)}) AS m FROM a),
+n AS (SELECT * FROM c WINDOW w AS (PARTITION BY location_id, year, month, day ORDER BY arrived_at)
+      QUALIFY row_number() OVER w = 1 OR m IS DISTINCT FROM lag(m) OVER w)
+SELECT location_id, year, month, day, CAST(row_number() OVER w AS INTEGER) AS version, arrived_at AS valid_from,
+       lead(arrived_at) OVER w AS valid_to, {", ".join(MEASURES)}
+FROM n WINDOW w AS (PARTITION BY location_id, year, month, day ORDER BY arrived_at)
+"""

@@ -1,13 +1,15 @@
 """Sources and sinks round-trip through fresh folders; report writers refuse existing output."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from monsoon.plans import catalog, preprocess, reports
+from monsoon.plans import catalog, preprocess, quality, reports
 from monsoon.schemas import OBSERVATION_COLUMNS, RAW_FIELDS
 from monsoon.sources import sinks
 from monsoon.sources.locations import read_locations
 from monsoon.sources.observations import read_observations, read_observations_csv, read_observations_inferred
 from monsoon.sources.raw import read_raw_weather, short_raw_lines
+from monsoon.streaming.landing import raw_stream
 from tests.helpers import locations_df, raw_df, raw_row
 
 
@@ -172,3 +174,35 @@ def test_command_line_entry_parses_paths(spark, tmp_path):
     main(["preprocess", str(tmp_path / "raw"), str(tmp_path / "stations.csv"), str(tmp_path / "obs")])
     main(["wettest-month", str(tmp_path / "obs"), str(tmp_path / "wettest")])
     assert spark.read.text(str(tmp_path / "wettest")).first().value == "3rd month in 2019 had the highest total precipitation\t5.0"
+
+
+def test_raw_csv_keeps_empty_fields_apart_and_numbers_lines(spark, tmp_path):
+    header = ",".join(f"h{i}" for i in range(21))
+    empty = ",".join(["3", "1/2/2020", "", '"a ""b"", c"', " x\\ "] + ["1"] * 16)
+    (tmp_path / "a.csv").write_text("\n".join([header, empty, "3,1/3/2020,,", header, "", *["4,1/4/2020,1"] * 3000]) + "\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text(f"{header}\n3,bad\n3,bad\n", encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        raw = read_raw_weather(spark, str(tmp_path), fmt="csv")
+        assert raw.rdd.getNumPartitions() > 1
+        rows = {(r.source_file[-5:], r.line_no): r for r in raw.collect()}
+        rejected = quality.line_problems(raw.where("location_id = '3'")).where("reason = 'short_line'").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(rows) == [("a.csv", n) for n in range(2, 3006)] + [("b.csv", 2), ("b.csv", 3)]
+    first, second, third, blank = (rows["a.csv", n] for n in range(2, 6))
+    assert first[2:5] == ("", 'a "b", c', " x\\ ") and None not in first[:21]
+    assert second[2:5] == ("", "", None) and third[0] == "h0" and set(blank[:21]) == {None}
+    assert sorted((r.source_file[-5:], r.line_no) for r in rejected) == [("a.csv", 3), ("b.csv", 2), ("b.csv", 3)]
+
+
+def test_streamed_csv_keeps_empty_fields_apart(spark, tmp_path):
+    header = ",".join(f"h{i}" for i in range(21))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"{header}\n3,1/2/2020,{',' * 18}\n3,,1\n", encoding="utf-8")
+    stream = raw_stream(spark, str(tmp_path / "in"), fmt="csv")
+    query = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "c")).format("parquet").start(str(tmp_path / "out"))
+    query.awaitTermination()
+    full, short = spark.read.parquet(str(tmp_path / "out")).orderBy(F.col("date").desc()).collect()
+    assert full[:21] == ("3", "1/2/2020", *[""] * 19) and short[:21] == ("3", "", "1", *[None] * 18)

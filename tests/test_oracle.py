@@ -77,6 +77,8 @@ CASES = {
     "monthly_rain_days": current.MONTHLY_RAIN_DAYS_SQL,
     "station_reporting_latency": current.STATION_REPORTING_LATENCY_SQL,
     "station_monthly_anomaly_flags": current.STATION_MONTHLY_ANOMALY_FLAGS_SQL,
+    "district_dry_season_onset": current.DISTRICT_DRY_SEASON_ONSET_SQL,
+    "reading_revision_history": current.READING_REVISION_HISTORY_SQL,
 }
 
 

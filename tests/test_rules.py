@@ -197,3 +197,20 @@ def test_nearest_neighbours_across_the_seam_and_near_a_pole(spark):
     want = {r.ai: (r.b.bi, r.b.d) for r in pairs.groupBy("ai").agg(F.min(F.struct("d", "bi")).alias("b")).collect()}
     assert got == want
     assert got["1"][0] == "2" and got["4"][0] == "5"
+
+
+def test_dry_season_starts_with_the_first_long_dry_run(spark):
+    start = datetime.date(2020, 12, 25)
+    rows = [("1", start + datetime.timedelta(days=i), 0.0, 30.0) for i in range(20)]
+    rows += [("1", datetime.date(2021, 2, d), 0.0 if d != 14 else None, 30.0) for d in range(1, 28)]
+    got = {r.year: r.onset_date for r in current.district_dry_season_onset(_current(spark, rows)).collect()}
+    assert got == {2020: start, 2021: None}
+
+
+def test_sensor_drift_compares_common_days_exactly(spark):
+    days = [datetime.date(2020, 1, d) for d in range(1, 5)]
+    rows = [("1", d, 0.0, t) for d, t in zip(days, [20.1, 20.2, 20.3, None])]
+    rows += [("2", d, 0.0, t) for d, t in zip(days, [20.3, 20.2, 20.1, 9.0])]
+    neighbours = spark.createDataFrame([("1", "2"), ("2", "1")], "location_id string, neighbour_id string")
+    got = sorted(tuple(r) for r in current.station_sensor_drift(_current(spark, rows), neighbours).collect())
+    assert got == [("1", "2", 2020, 3, 0.0), ("2", "1", 2020, 3, 0.0)]
