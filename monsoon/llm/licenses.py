@@ -85,14 +85,15 @@ class NoticeScanner:
                 while at >= 0:
                     windows.append((max(0, at - offset - errors - 1), at - offset + length + errors + 1))
                     at = plain.find(seed, at + 1)
-            done = 0
+            done, counted, word = 0, 0, 0
             for low, high in sorted(windows):
                 if high <= done:
                     continue
                 match = fuzzy.search(plain, max(low, done), min(high, len(plain)))
                 if match and match.end() > done:
-                    first = plain.count(b" ", 0, match.start())
-                    yield Span(label, first, first + match.group().count(b" ") + 1, sum(match.fuzzy_counts))
+                    word += plain.count(b" ", counted, match.start())
+                    counted = match.start()
+                    yield Span(label, word, word + match.group().count(b" ") + 1, sum(match.fuzzy_counts))
                     done = match.end()
 
 
