@@ -19,7 +19,7 @@ SIMILARITY = 0.8
 #: texts at the least similarity differ in about 10 of 64 bits.
 RADIUS = 15
 ITEM_BYTES = 16 << 20
-#: Two bags of equal size that are SIMILARITY alike share at least this part of their shingles.
+#: Two bags that are SIMILARITY alike share at least this part of their mean size.
 _LEAST_SHARE = 2 * SIMILARITY / (1 + SIMILARITY) - 1e-9
 _FILTER_BITS = 22
 
@@ -78,18 +78,21 @@ class ItemIndex:
         shingles = shingle_hashes(words, WORDS_PER_SHINGLE)
         at = np.flatnonzero(self.known(shingles))
         for width, own in self.by_width.items():
-            # Only shingles of items of this length help a window of this length to pass.
-            if _LEAST_SHARE * width <= len(at) and width <= len(shingles):
+            # A document shorter than the item is one window. Only shingles of items of this length help it to pass.
+            size = min(width, len(shingles))
+            least = _LEAST_SHARE * (size + width) / 2
+            if least <= len(at):
                 shared = np.zeros(len(shingles) + 1, dtype=np.int32)
                 shared[at + 1] = _among(shingles[at], own)
-                if _LEAST_SHARE * width <= shared.sum():
-                    self._search(shingles, np.cumsum(shared), width, min(WORDS_PER_SHINGLE, len(words)), found)
+                if least <= shared.sum():
+                    self._search(shingles, np.cumsum(shared), width, size, least, min(WORDS_PER_SHINGLE, len(words)), found)
         return found
 
-    def _search(self, shingles: np.ndarray, known: np.ndarray, width: int, length: int, found: dict) -> None:
-        shared = known[width:] - known[:-width]
-        for start in np.flatnonzero(shared >= _LEAST_SHARE * width).tolist():
-            window = shingles[start : start + width]
+    def _search(self, shingles: np.ndarray, known: np.ndarray, width: int, size: int, least: float, length: int, found: dict) -> None:
+        """Compare the windows of ``size`` shingles that share at least ``least`` with items of ``width``."""
+        shared = known[size:] - known[:-size]
+        for start in np.flatnonzero(shared >= least).tolist():
+            window = shingles[start : start + size]
             mark = simhash(window)
             near = {i for block, value in enumerate(mark.tolist()) for i in self.blocks.get((width, block, value), ())}
             for i in near:
@@ -98,7 +101,7 @@ class ItemIndex:
                     continue
                 alike = weighted_similarity(window, item)
                 if alike >= SIMILARITY and (item_id not in found or alike > found[item_id][0]):
-                    found[item_id] = (alike, start, start + width + length - 1)
+                    found[item_id] = (alike, start, start + size + length - 1)
 
     def known(self, shingles: np.ndarray) -> np.ndarray:
         """Which shingles occur in any item."""
@@ -137,7 +140,8 @@ def _item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[ItemInde
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text") -> DataFrame:
     """Every (document, item) pair where the document holds a passage like the item.
 
-    Windows of an item's length slide over the whole document. SimHash fingerprints within
+    Windows of an item's length slide over the whole document; one shorter than the item is
+    compared as a whole. SimHash fingerprints within
     ``RADIUS`` bits are found by multi-index blocks, and a pair counts if window and item are
     at least ``SIMILARITY`` alike in five-word shingles weighted by count. Windows of which too
     few shingles occur in any item can't reach that and get no fingerprint.

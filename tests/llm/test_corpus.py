@@ -91,6 +91,15 @@ def test_leaks_are_found_whole_and_edited(spark, texts):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_documents_shorter_than_the_item(spark):
+    parts = words(random.Random(10), 40).split()
+    docs = documents(spark, [" ".join(parts[:39]), " ".join(parts[2:]), " ".join(parts[:30])])
+    items = spark.createDataFrame([(7, " ".join(parts))], "item_id bigint, text string")
+    found = {r["doc_id"]: r for r in decontamination.find_leaks(docs, items).collect()}
+    assert {i: (r["similarity"], r["first_word"], r["end_word"]) for i, r in found.items()} == {0: (35 / 36, 0, 39), 1: (34 / 36, 0, 38)}
+    assert [r["doc_id"] for r in decontamination.drop_leaks(docs, items).collect()] == [2]
+
+
 def test_licences_match_a_plain_search(spark, texts):
     rows = [*texts, "CC-BY, cc by! General\nPublic (License)", "Licenced under teh Apache license.", "all rights reserved " * 2]
     got = {r["doc_id"]: r for r in licenses.scan_licenses(documents(spark, rows)).collect()}
