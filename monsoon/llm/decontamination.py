@@ -17,7 +17,9 @@ WORDS_PER_SHINGLE = 5
 SIMILARITY = 0.8
 #: Largest number of differing bits between the fingerprints of a window and an item. Two
 #: texts at the least similarity differ in about 10 of 64 bits.
-RADIUS = 15
+RADIUS = 23
+#: What turns a byte into each of those at most two bits away.
+_FLIPS = [x for x in range(256) if x.bit_count() <= 2]
 ITEM_BYTES = 16 << 20
 #: Two bags that are SIMILARITY alike share at least this part of their mean size.
 _LEAST_SHARE = 2 * SIMILARITY / (1 + SIMILARITY) - 1e-9
@@ -46,30 +48,33 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 class ItemIndex:
     """Benchmark items by the number of their shingles and by the bytes of their fingerprints.
 
-    A fingerprint within ``RADIUS`` of 15 bits of another has, by the pigeonhole principle, at
-    least one of its eight bytes at most one bit away, so each item is filed under every byte
-    value within one bit of its own and one look-up for each byte finds all of them.
+    A fingerprint within ``RADIUS`` of 23 bits of another has, by the pigeonhole principle, at
+    least one of its eight bytes at most two bits away, so each item is filed under every byte
+    value within two bits of its own and one look-up for each byte finds all of them.
     """
 
     def __init__(self, items: Iterable[tuple[int, str | None]]):
-        self.items: list[tuple[int, np.ndarray, np.ndarray]] = []
+        self.items: list[tuple[int, np.ndarray]] = []
+        marks = []
         self.blocks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
         for item_id, text in items:
             data, _ = joined([(text or "").encode()])
             shingles = shingle_hashes(span_hashes(data, *word_spans(data, PUNCTUATION)), WORDS_PER_SHINGLE)
             if not len(shingles):
                 continue
-            mark = simhash(shingles)
-            for block, value in enumerate(mark.tolist()):
-                for near in (value, *(value ^ (1 << bit) for bit in range(8))):
-                    self.blocks[len(shingles), block, near].append(len(self.items))
-            self.items.append((item_id, shingles, mark))
-        self.shingles = np.unique(np.concatenate([s for _, s, _ in self.items])) if self.items else np.zeros(0, np.uint64)
+            number = len(self.items)
+            marks.append(simhash(shingles))
+            for block, value in enumerate(marks[-1].tolist()):
+                for flip in _FLIPS:
+                    self.blocks[len(shingles), block, value ^ flip].append(number)
+            self.items.append((item_id, shingles))
+        self.marks = np.array(marks, dtype=np.uint8).reshape(-1, 8)
+        self.shingles = np.unique(np.concatenate([s for _, s in self.items])) if self.items else np.zeros(0, np.uint64)
         self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.maybe[self.shingles & np.uint64((1 << _FILTER_BITS) - 1)] = True
         self.by_width = {
-            width: np.unique(np.concatenate([s for _, s, _ in self.items if len(s) == width]))
-            for width in sorted({len(s) for _, s, _ in self.items})
+            width: np.unique(np.concatenate([s for _, s in self.items if len(s) == width]))
+            for width in sorted({len(s) for _, s in self.items})
         }
 
     def matches(self, words: np.ndarray) -> dict[int, tuple[float, int, int]]:
@@ -94,11 +99,9 @@ class ItemIndex:
         for start in np.flatnonzero(shared >= least).tolist():
             window = shingles[start : start + size]
             mark = simhash(window)
-            near = {i for block, value in enumerate(mark.tolist()) for i in self.blocks.get((width, block, value), ())}
-            for i in near:
-                item_id, item, item_mark = self.items[i]
-                if int(np.bitwise_count(item_mark ^ mark).sum()) > RADIUS:
-                    continue
+            near = np.array(sorted({i for block, value in enumerate(mark.tolist()) for i in self.blocks.get((width, block, value), ())}), dtype=np.int64)
+            for i in near[np.bitwise_count(self.marks[near] ^ mark).sum(axis=1) <= RADIUS].tolist():
+                item_id, item = self.items[i]
                 alike = weighted_similarity(window, item)
                 if alike >= SIMILARITY and (item_id not in found or alike > found[item_id][0]):
                     found[item_id] = (alike, start, start + size + length - 1)

@@ -100,6 +100,20 @@ def test_leaks_are_found_in_documents_shorter_than_the_item(spark):
     assert [r["doc_id"] for r in decontamination.drop_leaks(docs, items).collect()] == [2]
 
 
+def test_passages_at_the_least_similarity_are_found():
+    def hashes(text):
+        data, _ = textbytes.joined([text.encode()])
+        return textbytes.span_hashes(data, *textbytes.word_spans(data, textbytes.PUNCTUATION))
+
+    rng = random.Random(11)
+    items = [words(rng, 58) for _ in range(400)]
+    index = decontamination.ItemIndex(enumerate(items))
+    # The last six of 54 shingles differ, so 48 of 60 are shared.
+    edited = [" ".join([*item.split()[:52], *words(rng, 6).split()]) for item in items]
+    found = [index.matches(hashes(text)) for text in edited]
+    assert [i for i, matches in enumerate(found) if i not in matches] == []
+
+
 def test_licences_match_a_plain_search(spark, texts):
     rows = [*texts, "CC-BY, cc by! General\nPublic (License)", "Licenced under teh Apache license.", "all rights reserved " * 2]
     got = {r["doc_id"]: r for r in licenses.scan_licenses(documents(spark, rows)).collect()}
