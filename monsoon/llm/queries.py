@@ -69,12 +69,21 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Training sequences of UTF-8 bytes, with one end mark a document; equal texts never share one."""
-    docs = _table(spark, sf_dir, "documents")
-    return pack_texts(docs)
+    """Training sequences of UTF-8 bytes, with one end mark a document; near duplicates never share one."""
+    return pack_apart(_table(spark, sf_dir, "documents"))
+
+
+def pack_apart(docs: DataFrame) -> DataFrame:
+    """Pack documents of which some may be near duplicates. Empty texts are no duplicates of each other."""
+    # All that packing needs of a row goes along as its id, so rows that share an id or have none stay apart.
+    row = F.struct("doc_id", "source", F.octet_length("text").alias("bytes"))
+    groups = near_duplicates.near_duplicates(docs.select(row.alias("row"), "text"), WORDS_PER_SHINGLE, MAX_DISTANCE, "row")
+    rows = groups.select("doc_id.*", F.xxhash64("component_id").alias("cluster"))
+    return packing.pack(rows, F.coalesce("bytes", F.lit(0)) + 1, F.col("source"), F.when(F.col("bytes") > 0, F.col("cluster")))
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
+    """Pack documents whose near duplicates are gone; equal texts never share a sequence."""
     return packing.pack(docs, F.octet_length("text") + 1, F.col("source"), F.when(F.col("text") != "", F.xxhash64("text")))
 
 

@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from monsoon.llm import chat, context_mixing, decontamination, licenses, near_duplicates, packing, quality, syncmers, textbytes, toxicity, url_filter
+from monsoon.llm import chat, context_mixing, decontamination, licenses, near_duplicates, packing, quality, queries, syncmers, textbytes, toxicity, url_filter
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -231,6 +231,15 @@ def test_bins_hold_what_they_may(spark):
             assert len(named) == len(set(named))
 
 
+def test_near_copies_never_share_a_bin(spark, tmp_path):
+    text = words(random.Random(12), 400)
+    rows = [(i, text + "!" * i if i < 6 else None, f"s{i}") for i in range(9)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    bins = {r["doc_id"]: r["bin_id"] for r in queries.packed_documents(spark, str(tmp_path)).collect()}
+    assert len({bins[i] for i in range(6)}) == 6 and len(bins) == 9
+    assert len({bins[i] for i in range(6, 9)}) == 1
+
+
 def test_best_fit_goes_on_to_the_tightest_free_bin():
     # The third item fits the first bin best, but shares its source.
     bins, offsets = packing.best_fit([70, 60, 30, 10], [0, 1, 0, -1], [-1, -1, -1, -1], 100)
