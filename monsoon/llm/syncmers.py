@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from pyspark.sql import functions as F
 WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{1,24}"
 #: Words in an anchor. Its inner substrings are single words.
 RUN = 3
-SKETCH = 64
 
 
 def word_hashes(text: Column) -> Column:
@@ -19,16 +16,6 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
 
 
-def _runs(hashes: Column, made: Callable[[Column, Column], Column]) -> Column:
-    def run(h: Column, i: Column) -> Column:
-        middle, last = F.get(hashes, i + 1), F.get(hashes, i + 2)
-        at_edge = (middle >= h) | (middle >= last)
-        return F.when(last.isNotNull() & at_edge, made(i, F.xxhash64(h, middle, last)))
-
-    short = F.when(F.size(hashes) > 0, F.array(made(F.lit(0), F.xxhash64(hashes))))
-    return F.array_compact(F.when(F.size(hashes) >= RUN, F.transform(hashes, run)).otherwise(F.coalesce(short, F.array(F.when(F.lit(False), made(F.lit(0), F.lit(0).cast("bigint")))))))
-
-
 def anchors(hashes: Column) -> Column:
     """Closed syncmers of a column of word hashes, as an array of ``struct<position, anchor>``.
 
@@ -36,21 +23,37 @@ def anchors(hashes: Column) -> Column:
     chosen depends on nothing outside it, so a passage has the same anchors wherever it stands.
     A text of one or two words is one anchor, a text without words has none.
     """
-    return _runs(hashes, lambda position, anchor: F.struct(position.alias("position"), anchor.alias("anchor")))
 
+    def made(position: Column, anchor: Column) -> Column:
+        return F.struct(position.alias("position"), anchor.alias("anchor"))
 
-def sketch(hashes: Column) -> Column:
-    """The ``SKETCH`` smallest distinct anchors, or all if there are fewer: a sample that any two texts draw alike."""
-    return F.slice(F.array_sort(F.array_distinct(_runs(hashes, lambda _, anchor: anchor))), 1, SKETCH)
+    def run(h: Column, i: Column) -> Column:
+        middle, last = F.get(hashes, i + 1), F.get(hashes, i + 2)
+        at_edge = (middle >= h) | (middle >= last)
+        return F.when(last.isNotNull() & at_edge, made(i, F.xxhash64(h, middle, last)))
 
+    short = F.when(F.size(hashes) > 0, F.array(made(F.lit(0), F.xxhash64(hashes))))
+    none = F.array(F.when(F.lit(False), made(F.lit(0), F.lit(0).cast("bigint"))))
+    return F.array_compact(F.when(F.size(hashes) >= RUN, F.transform(hashes, run)).otherwise(F.coalesce(short, none)))
 
-def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of two texts' anchors that both have, from their sketches; 1 for two texts without words."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    both = F.size(F.array_intersect(F.array_intersect(union, a), b))
-    return F.when(F.size(union) == 0, 1.0).otherwise(both / F.size(union))
 
+def likeness(a: Column, b: Column) -> Column:
+    """Share of two texts' anchors that both have; 1 for two texts without words.
 
-def fingerprint_text(marks: Column) -> Column:
-    """A sketch as text: 16 hexadecimal digits for each anchor."""
-    return F.lower(F.array_join(F.transform(marks, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
+    An anchor counts at each of its positions, and each position is matched with at most one of
+    the other text, wherever that lies.
+    """
+    # The lowest bit tells the texts apart, so that sorting puts equal anchors together, those of ``a`` first.
+    of_a = F.transform(a["anchor"], lambda x: x.bitwiseAND(F.lit(-2).cast("bigint")))
+    of_b = F.transform(b["anchor"], lambda x: x.bitwiseOR(F.lit(1).cast("bigint")))
+
+    def match(state: Column, x: Column) -> Column:
+        anchor, second = F.shiftright(x, 1), x.bitwiseAND(F.lit(1).cast("bigint"))
+        free = F.when(state["anchor"] == anchor, state["free"]).otherwise(F.lit(0))
+        matched = (second == 1) & (free > 0)
+        left = F.when(second == 0, free + 1).when(free > 0, free - 1).otherwise(F.lit(0))
+        return F.struct(anchor.alias("anchor"), left.alias("free"), (state["both"] + matched.cast("int")).alias("both"))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("anchor"), F.lit(0).alias("free"), F.lit(0).alias("both"))
+    both = F.aggregate(F.sort_array(F.concat(of_a, of_b)), start, match, lambda state: state["both"])
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(F.transform(F.array(both), lambda n: n / (F.size(a) + F.size(b) - n))[0])

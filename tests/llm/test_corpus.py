@@ -61,19 +61,31 @@ def test_syncmers_do_not_depend_on_context(spark):
     rng = random.Random(5)
     passage = words(rng, 40)
     frame = spark.createDataFrame([(0, passage), (1, words(rng, 7) + " " + passage), (2, "one two"), (3, None)], "id int, text string")
-    marked = frame.withColumn("h", syncmers.word_hashes(F.col("text"))).withColumn("a", syncmers.anchors(F.col("h"))).withColumn("s", syncmers.sketch(F.col("h")))
+    marked = frame.withColumn("h", syncmers.word_hashes(F.col("text"))).withColumn("a", syncmers.anchors(F.col("h")))
     rows = {r["id"]: r for r in marked.collect()}
     for row in rows.values():
         h = row["h"]
         expected = [i for i in range(len(h) - 2) if min(h[i : i + 3]) in (h[i], h[i + 2])] if len(h) > 2 else [0] * (len(h) > 0)
         assert [a["position"] for a in row["a"]] == expected
-        assert row["s"] == sorted({a["anchor"] for a in row["a"]})[: syncmers.SKETCH]
     inside = [(a["position"] + 7, a["anchor"]) for a in rows[0]["a"]]
     assert set(inside) <= {(a["position"], a["anchor"]) for a in rows[1]["a"]}
-    same = marked.select(syncmers.likeness(F.col("s"), F.col("s"))).collect()
+    same = marked.select(syncmers.likeness(F.col("a"), F.col("a"))).collect()
     assert all(r[0] == 1.0 for r in same)
 
 
+def test_every_edit_and_shared_passage_shows_in_long_texts(spark):
+    rng = random.Random(6)
+    parts, passage = words(rng, 3000).split(), words(rng, 60)
+    edits = [" ".join([*parts[:i], "zz", *parts[i + 1 :]]) for i in range(100, 3000, 400)]
+    pairs = [(" ".join(parts), e) for e in edits] + [(f"{' '.join(parts)} {passage}", f"{passage} {words(rng, 3000)}"), ("a b c a b c a b c", "a b c")]
+    frame = spark.createDataFrame(pairs, "x string, y string")
+    for name in ("x", "y"):
+        frame = frame.withColumn(f"{name}h", syncmers.word_hashes(F.col(name))).withColumn(f"{name}a", syncmers.anchors(F.col(f"{name}h")))
+    for row in frame.select("xa", "ya", syncmers.likeness(F.col("xa"), F.col("ya")).alias("alike")).collect():
+        x, y = (Counter(a["anchor"] for a in row[k]) for k in ("xa", "ya"))
+        assert row["alike"] == pytest.approx((x & y).total() / (x | y).total()) and 0 < row["alike"] < 1
+
+
 def test_leaks_are_found_whole_and_edited(spark, texts):
     rng = random.Random(9)
     item = words(rng, 50)
