@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.llm import context_mixing, decontamination, licenses, near_duplicates, packing, quality, toxicity, url_filter
+from monsoon.llm import context_mixing, decontamination, licenses, near_duplicates, packing, piece_encoding, quality, toxicity, url_filter, whitening
 
 URL_RULES = [
     url_filter.Rule(True, "com", "/"),
@@ -18,6 +21,8 @@ GOOD = 0.3
 TOXIC = 0.5
 WORDS_PER_SHINGLE = 3
 MAX_DISTANCE = 2
+COMPONENTS = 8
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -46,7 +51,10 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document says about its licence; the score falls by a tenth for each letter that is wrong."""
     found = licenses.scan_licenses(_table(spark, sf_dir, "documents"))
     every = F.concat("phrases", "notices")
-    names = lambda spans: F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+
+    def names(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+
     return found.select(
         "doc_id",
         "n_words",
@@ -106,3 +114,27 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = id_fold("doc_id", 7) == 2
     scored = context_mixing.score_texts(_table(spark, sf_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest principal components, one row for each component."""
+    embeddings = _table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(embeddings, COMPONENTS)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    values = whitening.whiten(embeddings, model).select("vec_id", "deviation", F.posexplode("whitened").alias("position", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "position").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's pieces and of what they decode to. The folder defaults to ``TOKENIZER_DIR``."""
+    model = (Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / PIECE_MODEL).read_bytes()
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return piece_encoding.digest_pieces(piece_encoding.encode_texts(docs, model), model)
