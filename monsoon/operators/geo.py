@@ -34,7 +34,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
     return 2 * radius * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def _cells(lat: Column, lon: Column, size: float, radius: float) -> list[Column]:
+def sphere_cells(lat: Column, lon: Column, size: float, radius: float = EARTH_RADIUS_KM) -> list[Column]:
     """The cube of edge ``size`` km that holds a point of the sphere."""
     p, m = F.radians(lat), F.radians(lon)
     place = [F.cos(p) * F.cos(m), F.cos(p) * F.sin(m), F.sin(p)]
@@ -42,7 +42,7 @@ def _cells(lat: Column, lon: Column, size: float, radius: float) -> list[Column]
 
 
 def _densest(points: DataFrame, size: float, radius: float) -> int:
-    cells = _cells(F.col("_plat"), F.col("_plon"), size, radius)
+    cells = sphere_cells(F.col("_plat"), F.col("_plon"), size, radius)
     return points.groupBy(*cells).count().agg(F.max("count")).first()[0] or 0
 
 
@@ -81,7 +81,7 @@ def nearest_neighbours(stations: DataFrame, radius: float = EARTH_RADIUS_KM) ->
         return shared
     # The first cells are as wide as the network's extent allows for one point each; where
     # points crowd, cells shrink until the densest is small enough to compare all with all.
-    edges = [f(c) for c in _cells(F.col("_plat"), F.col("_plon"), 1e-3, radius) for f in (F.min, F.max)]
+    edges = [f(c) for c in sphere_cells(F.col("_plat"), F.col("_plon"), 1e-3, radius) for f in (F.min, F.max)]
     bounds = points.agg(*[e.alias(f"e{i}") for i, e in enumerate(edges)]).first()
     extent = max(high - low + 1 for low, high in zip(bounds[::2], bounds[1::2], strict=True)) * 1e-3
     size = extent / math.sqrt(n)
@@ -95,10 +95,10 @@ def nearest_neighbours(stations: DataFrame, radius: float = EARTH_RADIUS_KM) ->
         # Cubes as wide as the sphere reach all of it with their neighbours.
         last = size >= 2 * radius
         q = pending
-        for name, cell in zip("ijk", _cells(F.col("latitude"), F.col("longitude"), size, radius), strict=True):
+        for name, cell in zip("ijk", sphere_cells(F.col("latitude"), F.col("longitude"), size, radius), strict=True):
             q = q.withColumn(f"_{name}", cell).withColumn(f"_d{name}", F.explode(steps))
             q = q.withColumn(f"_{name}", F.col(f"_{name}") + F.col(f"_d{name}")).drop(f"_d{name}")
-        cells = _cells(F.col("_plat"), F.col("_plon"), size, radius)
+        cells = sphere_cells(F.col("_plat"), F.col("_plon"), size, radius)
         p = points.select("*", *[c.alias(f"_{name}") for name, c in zip("ijk", cells, strict=True)])
         cand = q.join(p, ["_i", "_j", "_k"])
         cand = cand.where(~((F.col("_plat") == F.col("latitude")) & (F.col("_plon") == F.col("longitude"))))

@@ -379,3 +379,47 @@ def reading_revision_history(spark: SparkSession, root: str) -> DataFrame:
     from monsoon.plans import current
 
     return current.reading_revision_history(tables.weather_raw(spark, root), tables.locations(spark, root))
+
+
+def storm_events(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import rainfall
+
+    return rainfall.station_storms(tables.weather_raw(spark, root), tables.locations(spark, root))
+
+
+def monthly_rainfall_grid(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import rainfall
+
+    return rainfall.rainfall_map(tables.weather_raw(spark, root), tables.locations(spark, root))
+
+
+def station_warming_trend(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import trends
+
+    return trends.station_warming_trend(_current(spark, root))
+
+
+def station_drought_index(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import trends
+
+    return trends.station_drought_index(_current(spark, root))
+
+
+def strict_load_by_file(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import strict
+
+    return strict.load_files(tables.weather_raw(spark, root), tables.locations(spark, root), _scratch(spark, "strict-load"))
+
+
+def weather_reports_run(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import runs
+
+    output = _scratch(spark, "reports")
+    runs.write_all_reports(_obs(spark, root), output)
+    return runs.report_figures(spark, output)
+
+
+def evapotranspiration_estimate(spark: SparkSession, root: str) -> DataFrame:
+    from monsoon.plans import models
+
+    return models.evapotranspiration_estimate(_current(spark, root))

@@ -182,30 +182,32 @@ ORDER BY temperature_2m_max DESC, location_id, reading_date LIMIT 10
 """
 
 
-def station_monthly_stats(current: DataFrame) -> DataFrame:
-    """Per station-month over current readings: days, completeness and measure statistics."""
+def station_month_totals(current: DataFrame) -> DataFrame:
+    """Per station-month over current readings: days, completeness, totals of rain ``_p`` and temperature ``_t`` (of ``_tn`` readings)."""
     rows = dated(current)
     # A station has one district, so grouping by it too keeps the aggregate hash-based.
-    return (
-        rows.groupBy("location_id", "year", "month", "district")
-        .agg(
-            F.count(F.lit(1)).alias("days"),
-            total("precipitation_hours").alias("_p"),
-            total("temperature_2m_mean").alias("_t"),
-            F.count("temperature_2m_mean").alias("_tn"),
-            F.max("temperature_2m_max").alias("max_temperature"),
-        )
-        .select(
-            "location_id",
-            "year",
-            "month",
-            "district",
-            "days",
-            (F.col("days") / F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))).alias("completeness"),
-            F.col("_p.value").alias("total_precipitation"),
-            mean_double(F.col("_t"), F.col("_tn")).alias("mean_temperature"),
-            "max_temperature",
-        )
+    months = rows.groupBy("location_id", "year", "month", "district").agg(
+        F.count(F.lit(1)).alias("days"),
+        total("precipitation_hours").alias("_p"),
+        total("temperature_2m_mean").alias("_t"),
+        F.count("temperature_2m_mean").alias("_tn"),
+        F.max("temperature_2m_max").alias("max_temperature"),
+    )
+    return months.withColumn("completeness", F.col("days") / F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1)))))
+
+
+def station_monthly_stats(current: DataFrame) -> DataFrame:
+    """Per station-month over current readings: days, completeness and measure statistics."""
+    return station_month_totals(current).select(
+        "location_id",
+        "year",
+        "month",
+        "district",
+        "days",
+        "completeness",
+        F.col("_p.value").alias("total_precipitation"),
+        mean_double(F.col("_t"), F.col("_tn")).alias("mean_temperature"),
+        "max_temperature",
     )
 
 

@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import PolynomialExpansion, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monsoon.functions.totals import total
 from monsoon.operators.geo import nearest_neighbours
 from monsoon.plans.current import dated
+from monsoon.schemas import MEASURES
 
 RAIN_FEATURES = [
     "temperature_2m_mean",
@@ -78,6 +80,33 @@ def score_rain_days(model_path: str, current: DataFrame) -> DataFrame:
     return _scored(PipelineModel.load(model_path), _season(rows))
 
 
+def evapotranspiration_estimate(current: DataFrame, train_until: int = 2021) -> DataFrame:
+    """Evapotranspiration in mm of each reading after ``train_until``, learnt from the other measures of earlier ones.
+
+    A least-squares fit on the day's measures, their products and the season. Estimates stay within
+    the values that training saw. Readings that lack any of the other measures are left out; without
+    training rows every estimate is zero.
+    """
+    inputs = [c for c in MEASURES if c != "evapotranspiration"]
+    rows = current.dropna(subset=[*inputs, "year", "month"]).select("location_id", "year", "month", "day", *inputs, "evapotranspiration")
+    rows = _season(rows).checkpoint()
+    train = rows.where((F.col("year") <= train_until) & F.col("evapotranspiration").isNotNull())
+    bounds = train.agg(F.min("evapotranspiration").alias("low"), F.max("evapotranspiration").alias("high")).first()
+    later = rows.where(F.col("year") > train_until)
+    if bounds["low"] is None:
+        return later.select("location_id", "year", "month", "day", "evapotranspiration", F.lit(0.0).alias("estimate"))
+    model = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=[*inputs, "_month_sin", "_month_cos"], outputCol="_raw"),
+            StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
+            PolynomialExpansion(inputCol="_scaled", outputCol="features", degree=2),
+            LinearRegression(featuresCol="features", labelCol="evapotranspiration", predictionCol="_estimate", regParam=0.001, solver="normal"),
+        ]
+    ).fit(train)
+    within = F.greatest(F.lit(bounds["low"]), F.least(F.lit(bounds["high"]), "_estimate"))
+    return model.transform(later).select("location_id", "year", "month", "day", "evapotranspiration", within.alias("estimate"))
+
+
 def monthly_precip_forecast(obs: DataFrame, prior_years: float = 3.0) -> DataFrame:
     """Next year's precipitation hours per district and calendar month.
 
