@@ -98,10 +98,14 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_distance: i
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_distance: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document, that of the smallest id, left of each near-duplicate group.
+    """``docs`` with one row, that of the smallest id, left of each near-duplicate group.
 
-    Rows that share an id count as one document. Rows without an id can't be told apart and stay.
+    Rows are told apart by their place in ``docs``, so rows that share an id or have none lose no
+    text and leave no copy; those without an id go first. ``docs`` must come in the same order each
+    time it is read, as from files.
     """
-    groups = near_duplicates(docs, words_per_shingle, max_distance, doc_id, text)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(gone, doc_id, "left_anti").select(docs.columns)
+    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    known = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col("_row").alias("row"))
+    groups = near_duplicates(placed.select(known.alias("known"), F.col(text).alias("text")), words_per_shingle, max_distance, "known", "text")
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id.row").alias("_row"))
+    return placed.join(gone, "_row", "left_anti").select(docs.columns)

@@ -37,6 +37,11 @@ def anchors(hashes: Column) -> Column:
     return F.array_compact(F.when(F.size(hashes) >= RUN, F.transform(hashes, run)).otherwise(F.coalesce(short, none)))
 
 
+def as_text(marks: Column) -> Column:
+    """A document's anchors in order, as numbers with spaces between them."""
+    return F.array_join(marks["anchor"].cast("array<string>"), " ")
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Share of two texts' anchors that both have; 1 for two texts without words.
 
