@@ -76,3 +76,15 @@ def test_gap_fill_goes_on_until_nothing_is_left(spark):
     schema = ", ".join(f"{c} {t}" for c, t in zip(CURRENT_COLUMNS + ["reading_date"], ["string", "int", "int", "int", "string"] + ["double"] * 7 + ["timestamp", "date"]))
     filled = models.temperature_gap_fill(spark.createDataFrame(rows, schema), locations)
     assert filled.where("temperature_2m_max IS NULL").count() == 0 and filled.count() == 30 * n
+
+
+def test_evapotranspiration_is_learnt_from_earlier_years_only(spark, sf001):
+    current = catalog.merge_observations_latest(spark, sf001).checkpoint()
+    later = F.col("year") > 2021
+    hidden = current.withColumn("evapotranspiration", F.when(~later, F.col("evapotranspiration")))
+    key = ["location_id", "year", "month", "day"]
+    blind = models.evapotranspiration_estimate(hidden).select(*key, "estimate")
+    joined = blind.join(current.select(*key, "evapotranspiration"), key)
+    known = current.where(~later).agg(F.avg("evapotranspiration")).first()[0]
+    own, mean = joined.agg(F.avg(F.abs(F.col("estimate") - F.col("evapotranspiration"))), F.avg(F.abs(F.col("evapotranspiration") - known))).first()
+    assert own <= 0.7 * mean and joined.where("estimate IS NULL OR isnan(estimate)").count() == 0
