@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monsoon.operators.ordering import prefix_offsets
+from monsoon.operators.ordering import positions, prefix_offsets
 
 CYCLE = 28
 
@@ -83,9 +83,9 @@ def assign_week(df: DataFrame, week: str = "calendar", order_by: list[str] | Non
 
     ``calendar`` buckets the ``day`` column. ``cyclic`` ranks all rows in one sequence by
     ``order_by`` (default district, year, month, day when present, temperature_2m_max;
-    ascending, NULLs first) and buckets the rank modulo 28. Each distinct sort key gets its
-    first rank from a distributed prefix sum; rows tied on every sort key are numbered
-    inside their tie group, ordered by their remaining columns so the result is repeatable.
+    ascending, NULLs first) and buckets the rank modulo 28. Rows tied on every sort key are
+    ordered by their remaining columns so the result is repeatable. Ranks come from a
+    distributed prefix sum, and even identical rows are spread over tasks.
     For maxima per bucket use ``cyclic_weekly_max``, which never numbers tied rows.
     """
     if week == "calendar":
@@ -95,16 +95,6 @@ def assign_week(df: DataFrame, week: str = "calendar", order_by: list[str] | Non
     if week != "cyclic":
         raise ValueError(f"unknown week mode {week!r}; use 'calendar' or 'cyclic'")
     order = order_by or [c for c in ("district", "year", "month", "day", "temperature_2m_max") if c in df.columns]
-    keys = df.groupBy(*order).agg(F.count(F.lit(1)).alias("_rows"))
-    flags, sort_cols = [], []
-    for c in order:
-        flags += [F.col(c).isNotNull().cast("int").alias(f"_nn_{c}"), F.col(c)]
-        sort_cols += [f"_nn_{c}", c]
-    starts = prefix_offsets(keys.select(*flags, "_rows"), sort_cols, "_rows", "_start").drop(*[f"_nn_{c}" for c in order])
     rest = [c for c in df.columns if c not in order]
-    tie = Window.partitionBy(*order).orderBy(*[F.col(c).asc_nulls_first() for c in rest] or [F.lit(1)])
-    numbered = df.alias("r").join(
-        starts.alias("s"), on=[F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in order], how="inner"
-    ).select("r.*", "s._start")
-    rank = F.col("_start") + F.row_number().over(tie) - 1
-    return numbered.withColumn("week", cyclic_bucket(rank)).drop("_start")
+    ranked = positions(df.withColumn("_tie", F.monotonically_increasing_id()), [*order, *rest, "_tie"], "_rank")
+    return ranked.withColumn("week", cyclic_bucket(F.col("_rank") - 1)).drop("_tie", "_rank")

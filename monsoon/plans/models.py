@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monsoon.functions.totals import total
-from monsoon.operators.geo import nearest_neighbours
+from monsoon.operators.geo import nearest_neighbours, sphere_cells
 from monsoon.plans.current import dated
 from monsoon.schemas import MEASURES
 
@@ -176,77 +176,132 @@ def station_climate_clusters(current: DataFrame, k: int = 4, seed: int = 7) -> D
     )
 
 
-def temperature_gap_fill(current: DataFrame, locations: DataFrame, max_gap_days: int = 7) -> DataFrame:
+def temperature_gap_fill(current: DataFrame, locations: DataFrame, max_gap_days: int = 7, reach_km: float = 100.0) -> DataFrame:
     """Daily maximum temperature for every station-day between a station's first and last reading.
 
-    Observed values are kept. Missing days are filled in rounds until a round fills nothing:
-    first by linear interpolation between the nearest known days of the same station when
-    they are at most ``max_gap_days`` apart, then from the nearest other station's value on
-    that day, shifted by the mean difference between the two stations on days both
-    observed. ``source`` says which rule filled each value; days that no rule can fill stay
-    NULL.
+    Observed values are kept. Missing days are filled in rounds until a round fills nothing, each
+    by the first rule that can:
+
+    1. ``interpolated``: on the line between the nearest known days of the same station, when they
+       are at most ``max_gap_days`` apart;
+    2. ``neighbour``: the nearest other station's value on that day, shifted by the mean difference
+       between the two stations on days both observed;
+    3. ``region``: how far the stations around it are from their normals on that day, added to the
+       station's own normal. Every station within ``reach_km`` takes part, and some up to 3.5 times
+       as far. A normal is the mean observed value of the calendar month; a station without one
+       takes the plain mean of the others' values.
+
+    ``source`` says which rule filled each value; days that no rule can fill stay NULL. Rounds after
+    the first only read stations and days that still have gaps.
     """
     from monsoon.plans.quality import station_positions
 
-    # Pinned once: every round reads the readings and the neighbour offsets again.
+    value = F.col("temperature_2m_max")
     rows = dated(current).select("location_id", "reading_date", "temperature_2m_max").checkpoint()
     spans = rows.groupBy("location_id").agg(F.min("reading_date").alias("_a"), F.max("reading_date").alias("_b"))
     grid = spans.select("location_id", F.explode(F.sequence("_a", "_b")).alias("reading_date"))
-    state = (
-        grid.join(rows, ["location_id", "reading_date"], "left")
-        .withColumn("source", F.when(F.col("temperature_2m_max").isNotNull(), F.lit("observed")))
-        .checkpoint()
-    )
-    neighbours = nearest_neighbours(station_positions(locations)).select("location_id", "neighbour_id")
-    observed = rows.where(F.col("temperature_2m_max").isNotNull())
+    day = ["location_id", "reading_date"]
+    observed = rows.where(value.isNotNull())
+    known = observed.withColumn("source", F.lit("observed"))
+    pending = grid.join(observed.select(*day), day, "left_anti").checkpoint()
+
+    positions = station_positions(locations)
+    neighbours = nearest_neighbours(positions).select("location_id", "neighbour_id")
+    theirs = observed.select(F.col("location_id").alias("neighbour_id"), "reading_date", value.alias("_theirs"))
     offsets = (
-        observed.alias("a")
-        .join(neighbours.alias("n"), "location_id")
-        .join(
-            observed.select(
-                F.col("location_id").alias("neighbour_id"), "reading_date", F.col("temperature_2m_max").alias("_nt")
-            ),
-            ["neighbour_id", "reading_date"],
-        )
+        observed.join(neighbours, "location_id")
+        .join(theirs, ["neighbour_id", "reading_date"])
         .groupBy("location_id", "neighbour_id")
-        .agg(F.avg(F.col("temperature_2m_max") - F.col("_nt")).alias("_offset"))
+        .agg(F.avg(value - F.col("_theirs")).alias("_offset"))
         .checkpoint()
     )
+    month = F.month("reading_date").alias("_month")
+    normals = observed.groupBy("location_id", month).agg(F.avg("temperature_2m_max").alias("_normal")).checkpoint()
+    cubes = positions.where("latitude IS NOT NULL AND longitude IS NOT NULL").select(
+        "location_id", F.array(*sphere_cells(F.col("latitude"), F.col("longitude"), reach_km)).alias("_cube")
+    ).checkpoint()
+
+    while not pending.isEmpty():
+        lines = _interpolated(known, pending, max_gap_days).checkpoint()
+        donors = known.unionByName(lines)
+        left = pending.join(lines.select(*day), day, "left_anti")
+        near = (
+            left.join(offsets, "location_id")
+            .join(donors.select(F.col("location_id").alias("neighbour_id"), "reading_date", value.alias("_theirs")), ["neighbour_id", "reading_date"])
+            .select(*day, (F.col("_theirs") + F.col("_offset")).alias("temperature_2m_max"), F.lit("neighbour").alias("source"))
+            .checkpoint()
+        )
+        around = _regional(donors, left.join(near.select(*day), day, "left_anti"), normals, cubes).checkpoint()
+        filled = lines.unionByName(near).unionByName(around)
+        if filled.isEmpty():
+            break
+        known = known.unionByName(filled)
+        pending = pending.join(filled.select(*day), day, "left_anti").checkpoint()
+    unfilled = pending.select(*day, F.lit(None).cast("double").alias("temperature_2m_max"), F.lit(None).cast("string").alias("source"))
+    return known.unionByName(unfilled).withColumn("filled", F.col("source") != "observed")
+
+
+def _interpolated(known: DataFrame, pending: DataFrame, max_gap_days: int) -> DataFrame:
+    """Pending station-days on the line between the known days around them."""
+    stations = pending.select("location_id").distinct()
+    ends = known.join(stations, "location_id", "left_semi").select(
+        "location_id", "reading_date", F.struct(F.unix_date("reading_date").alias("d"), F.col("temperature_2m_max").alias("v")).alias("_known")
+    )
     by_day = Window.partitionBy("location_id").orderBy("reading_date")
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_day.rowsBetween(1, Window.unboundedFollowing)
-    missing = state.where(F.col("temperature_2m_max").isNull()).count()
-    while missing:
-        known = F.when(F.col("temperature_2m_max").isNotNull(), F.struct(F.unix_date("reading_date").alias("d"), F.col("temperature_2m_max").alias("v")))
-        with_ends = state.withColumn("_k", known).withColumns(
-            {"_prev": F.last("_k", ignorenulls=True).over(before), "_next": F.first("_k", ignorenulls=True).over(after)}
+    around = ends.unionByName(pending, allowMissingColumns=True).withColumns(
+        {
+            "_prev": F.last("_known", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+            # The first known day from here on, read backwards so that it is a running value too.
+            "_next": F.last("_known", ignorenulls=True).over(
+                Window.partitionBy("location_id").orderBy(F.desc("reading_date")).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        }
+    )
+    span = F.col("_next.d") - F.col("_prev.d")
+    share = (F.unix_date("reading_date") - F.col("_prev.d")) / span
+    return around.where(F.col("_known").isNull() & (span <= max_gap_days)).select(
+        "location_id",
+        "reading_date",
+        (F.col("_prev.v") + (F.col("_next.v") - F.col("_prev.v")) * share).alias("temperature_2m_max"),
+        F.lit("interpolated").alias("source"),
+    )
+
+
+def _regional(donors: DataFrame, pending: DataFrame, normals: DataFrame, cubes: DataFrame) -> DataFrame:
+    """Pending station-days from what all stations in the surrounding cubes read on the day.
+
+    Readings are added up by cube and day before they meet the gaps, so no pairs of stations arise.
+    """
+    month = F.month("reading_date").alias("_month")
+    sums = (
+        donors.join(cubes, "location_id")
+        .withColumn("_month", month)
+        .join(normals, ["location_id", "_month"], "left")
+        .groupBy("_cube", "reading_date")
+        .agg(
+            F.sum(F.col("temperature_2m_max") - F.col("_normal")).alias("_above"),
+            F.count("_normal").alias("_with_normal"),
+            F.sum("temperature_2m_max").alias("_sum"),
+            F.count("*").alias("_n"),
         )
-        span = F.col("_next.d") - F.col("_prev.d")
-        share = (F.unix_date("reading_date") - F.col("_prev.d")) / span
-        interpolated = F.col("_prev.v") + (F.col("_next.v") - F.col("_prev.v")) * share
-        can_interpolate = F.col("temperature_2m_max").isNull() & F.col("_prev").isNotNull() & F.col("_next").isNotNull() & (span <= max_gap_days)
-        step = with_ends.select(
+    )
+    gaps = pending.join(cubes, "location_id").select("location_id", "reading_date", month, "_cube")
+    steps = F.array(*[F.array(*map(F.lit, (i, j, k))) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
+    wanted = gaps.select(F.col("_cube").alias("_at"), "reading_date").distinct().withColumn("_step", F.explode(steps))
+    region = (
+        wanted.withColumn("_cube", F.zip_with("_at", "_step", lambda a, b: a + b))
+        .join(sums, ["_cube", "reading_date"])
+        .groupBy(F.col("_at").alias("_cube"), "reading_date")
+        .agg((F.sum("_above") / F.nullif(F.sum("_with_normal"), F.lit(0))).alias("_above"), (F.sum("_sum") / F.sum("_n")).alias("_level"))
+    )
+    return (
+        gaps.join(region, ["_cube", "reading_date"])
+        .join(normals, ["location_id", "_month"], "left")
+        .select(
             "location_id",
             "reading_date",
-            F.when(can_interpolate, interpolated).otherwise(F.col("temperature_2m_max")).alias("temperature_2m_max"),
-            F.when(can_interpolate, F.lit("interpolated")).otherwise(F.col("source")).alias("source"),
+            F.coalesce(F.col("_normal") + F.col("_above"), F.col("_level")).alias("temperature_2m_max"),
+            F.lit("region").alias("source"),
         )
-        donors = step.where(F.col("temperature_2m_max").isNotNull()).select(
-            F.col("location_id").alias("neighbour_id"), "reading_date", F.col("temperature_2m_max").alias("_nv")
-        )
-        spatial = (
-            step.join(offsets, "location_id", "left")
-            .join(donors, ["neighbour_id", "reading_date"], "left")
-        )
-        fill = F.col("temperature_2m_max").isNull() & F.col("_nv").isNotNull()
-        state = spatial.select(
-            "location_id",
-            "reading_date",
-            F.when(fill, F.col("_nv") + F.coalesce(F.col("_offset"), F.lit(0.0))).otherwise(F.col("temperature_2m_max")).alias("temperature_2m_max"),
-            F.when(fill, F.lit("neighbour")).otherwise(F.col("source")).alias("source"),
-        ).checkpoint()
-        still = state.where(F.col("temperature_2m_max").isNull()).count()
-        if still == missing:
-            break
-        missing = still
-    return state.withColumn("filled", F.col("source").isin("interpolated", "neighbour"))
+    )
+

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monsoon.operators.sizing import broadcast_if_small
 from monsoon.schemas import LANDING_FIELDS, MIN_RAW_POSITIONS, RAW_FIELDS, RAW_LANDED
+from monsoon.session import checkpoint_root
 
 
 def positional(df: DataFrame) -> DataFrame:
@@ -60,7 +62,8 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of text files, with its place in its file from 1 on.
 
     A large file is read in blocks. An id that counts on within a task gives a line's place in its
-    block, and a table with one row for each block gives the number of lines before it.
+    block, and a table with one row for each block gives the number of lines before it. That table
+    is counted at once and sent to every task, so the lines themselves are not shuffled.
     """
     block = ["source_file", "_block"]
     lines = spark.read.text(path).select(
@@ -74,7 +77,9 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))).drop("_lines")
     place = F.col("_before") + F.col("_id") - F.col("_first") + 1
-    return lines.join(blocks, block).select("value", "source_file", place.alias("line_no"), "arrived_at")
+    checkpoint_root(spark)
+    blocks = blocks.checkpoint()
+    return lines.join(broadcast_if_small(blocks), block).select("value", "source_file", place.alias("line_no"), "arrived_at")
 
 
 def short_raw_lines(raw: DataFrame) -> DataFrame:

@@ -78,6 +78,25 @@ def test_gap_fill_goes_on_until_nothing_is_left(spark):
     assert filled.where("temperature_2m_max IS NULL").count() == 0 and filled.count() == 30 * n
 
 
+def test_gap_is_filled_when_any_station_around_has_the_day(spark):
+    # a and b lie next to each other and both miss days 10 to 24, which c, some 55 km away, has.
+    locations = locations_df(spark, [("a", "X", 7.0, 80.0), ("b", "X", 7.01, 80.0), ("c", "X", 7.5, 80.0), ("far", "X", 40.0, 10.0), ("off", "X", 40.1, 10.0)])
+    rows = []
+    for station, level, kept in [("a", 30.0, False), ("b", 32.0, False), ("c", 20.0, True), ("far", 5.0, False), ("off", 5.0, False)]:
+        for n in range(1, 31):
+            if kept or not 10 <= n < 25:
+                date = datetime.date(2020, 1, n)
+                high = level + (3.0 if 10 <= n < 25 else 0.0)
+                rows.append((station, 2020, 1, n, "X", 0.0, 25.0, high, 1.0, 10.0, 100.0, 5.0, datetime.datetime(2020, 3, 1), date))
+    schema = ", ".join(f"{c} {t}" for c, t in zip(CURRENT_COLUMNS + ["reading_date"], ["string", "int", "int", "int", "string"] + ["double"] * 7 + ["timestamp", "date"]))
+    got = {(r.location_id, r.reading_date.day): r for r in models.temperature_gap_fill(spark.createDataFrame(rows, schema), locations).collect()}
+    assert len(got) == 150
+    # c's January normal is 21.5, so it is 1.5 above it on the missing days.
+    assert (got["a", 12].temperature_2m_max, got["a", 12].source, got["a", 12].filled) == (31.5, "region", True)
+    assert (got["b", 12].temperature_2m_max, got["b", 12].source) == (33.5, "region")
+    assert got["far", 12].temperature_2m_max is None and got["far", 12].source is None
+
+
 def test_evapotranspiration_is_learnt_from_earlier_years_only(spark, sf001):
     current = catalog.merge_observations_latest(spark, sf001).checkpoint()
     later = F.col("year") > 2021
