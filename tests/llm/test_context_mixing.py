@@ -48,12 +48,26 @@ def test_phrases_cover_texts_and_none_begins_another():
 
 
 def test_weights_are_refined_within_short_texts():
-    counts = context_mixing._CodeCounts()
-    counts.add([b"the rain fell on the plain and the wind rose over the hill " * 20])
-    counts.flush()
-    model = context_mixing.MixingModel(counts.seen)
+    keys = context_mixing.grams([b"the rain fell on the plain and the wind rose over the hill " * 20])
+    model = context_mixing.MixingModel(context_mixing.Coded.of_grams(keys).cells(np.ones(len(keys))))
     text = b"the rain fell on the plain and the wind rose over the hill " * 10
     coded = context_mixing.Coded([text])
     costs = model.costs(coded)[coded.starts[0] :]
     assert costs[531:590].sum() < costs[59:118].sum()
     assert np.isclose(model.run([text])[0], -costs.sum(), rtol=1e-5)
+
+
+def test_every_training_text_sets_the_shared_weights(spark):
+    rng = random.Random(8)
+    texts = [sentence(rng, ["rain", "wind", "sun", "cloud", "Nebel", "über"], rng.randint(0, 60)).encode() for _ in range(300)]
+    texts.append(sentence(rng, ["rain", "hail"], 4000).encode())
+
+    def weights(taught):
+        keys, seen = np.unique(np.concatenate([context_mixing.grams([t]) for t in taught]), return_counts=True)
+        assert seen.sum() == sum(len(t) + 1 for t in taught)
+        rows = spark.createDataFrame(list(zip(keys.tolist(), seen.tolist())), "key bigint, seen bigint")
+        return context_mixing.fit_model(rows).weights
+
+    whole = weights(texts)
+    assert np.abs(whole - 0.4).max() > 0.05 and np.isfinite(whole).all()
+    assert not np.allclose(whole, weights(texts[:-1]), atol=1e-4)
