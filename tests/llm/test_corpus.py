@@ -274,10 +274,12 @@ def test_text_probabilities(spark, texts):
 
 def test_code_probabilities_sum_to_one():
     rows = [words(random.Random(i), 30).encode() for i in range(20)]
-    counts = context_mixing._CodeCounts()
-    counts.add(rows)
-    counts.flush()
-    model = context_mixing.MixingModel(counts.seen).fit_weights(rows[:5], rounds=3)
+    keys = context_mixing.grams(rows)
+    seen = np.ones(len(keys))
+    cells = context_mixing.Coded.of_grams(keys).cells(seen)
+    model = context_mixing.MixingModel(cells)
+    for _ in range(3):
+        model.weights -= context_mixing.newton_step(context_mixing.WeightSlopes(cells).sums(model.weights, keys, seen))
     # The probabilities of all continuations of one byte, an end after each, are those of a longer text.
     ends = model.run([bytes([b]) for b in range(1, 256)])
     assert np.exp(ends).sum() + np.exp(model.run([b""])[0]) < 1
